@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -58,3 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
 def table_path(spark: SparkSession, name: str) -> str:
     """Location of a named output table below the shared folder."""
     return f"{shared_dir(spark)}/panelspark-tables/{name}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Used where one intermediate result feeds several later steps: it cuts the
+    lineage, so neither a lost executor nor a self-join recomputes the chain
+    that produced it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
