@@ -24,6 +24,13 @@ from panelspark.sources.tables import Tables
 
 ROSTER_COLUMNS = ("cik_str", "ticker", "title", "sic", "sic_description", "ordinal")
 
+# Columns reported by the step jobs on company rows (keys first).
+ATTACHED_COLUMNS = ("cik", "end", "accn", "ticker", "ordinal", "company_name", "revenue", "start")
+ANNUAL_LENGTH_COLUMNS = ("cik", "end", "accn", "ordinal", "start", "days")
+IMPUTED_COLUMNS = ("cik", "end", "accn", "ordinal", "intangibleassetsnetexcludinggoodwill")
+COMPLETE_COLUMNS = ("cik", "end", "accn", "ordinal")
+FIRM_PERIOD_COLUMNS = ("cik", "end", "accn", "ticker", "company_name", "revenue", "days")
+
 
 # ---------------------------------------------------------------- roster
 
@@ -154,27 +161,29 @@ def run_widen_on_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def run_attach_company(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return company_rows(t, roster_frame(t))
+    return company_rows(t, roster_frame(t)).select(*ATTACHED_COLUMNS)
 
 
 def run_annual_duration_filter(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return fx.annual_duration_filter(company_rows(t, roster_frame(t)))
+    rows = fx.annual_duration_filter(company_rows(t, roster_frame(t)))
+    return rows.select(*ANNUAL_LENGTH_COLUMNS)
 
 
 def run_impute_intangibles(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return imputed_annual_rows(t, roster_frame(t))
+    return imputed_annual_rows(t, roster_frame(t)).select(*IMPUTED_COLUMNS)
 
 
 def run_complete_metric_rows(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return fx.complete_metric_rows(imputed_annual_rows(t, roster_frame(t)))
+    rows = fx.complete_metric_rows(imputed_annual_rows(t, roster_frame(t)))
+    return rows.select(*COMPLETE_COLUMNS)
 
 
 def run_dedup_firm_period(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return annual_panel_frame(t, roster_frame(t))
+    return annual_panel_frame(t, roster_frame(t)).select(*FIRM_PERIOD_COLUMNS)
 
 
 def run_companies_without_revenue(spark: SparkSession, root: str) -> DataFrame:

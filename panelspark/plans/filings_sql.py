@@ -182,10 +182,19 @@ LATEST_FILED_SQL = "WITH " + FACT_CTES + "\nSELECT * FROM latest_filed"
 TAG_FALLBACK_SQL = "WITH " + FACT_CTES + "\nSELECT * FROM fallback"
 WIDENED_SQL = "WITH " + FACT_CTES + "\nSELECT * FROM widened"
 
-ATTACHED_SQL = ALL_CTES + "\nSELECT * FROM attached"
-ANNUAL_LENGTH_SQL = ALL_CTES + "\nSELECT * FROM annual_length"
-IMPUTED_SQL = ALL_CTES + "\nSELECT * FROM imputed"
-COMPLETE_SQL = ALL_CTES + "\nSELECT * FROM complete"
+ATTACHED_SQL = (
+    ALL_CTES + '\nSELECT cik, "end", accn, ticker, ordinal, company_name, revenue, start FROM attached'
+)
+ANNUAL_LENGTH_SQL = ALL_CTES + '\nSELECT cik, "end", accn, ordinal, start, days FROM annual_length'
+IMPUTED_SQL = (
+    ALL_CTES
+    + '\nSELECT cik, "end", accn, ordinal, intangibleassetsnetexcludinggoodwill FROM imputed'
+)
+COMPLETE_SQL = ALL_CTES + '\nSELECT cik, "end", accn, ordinal FROM complete'
+FIRM_PERIOD_SQL = (
+    ALL_CTES
+    + '\nSELECT cik, "end", accn, ticker, company_name, revenue, days FROM annual_panel'
+)
 ANNUAL_PANEL_SQL = ALL_CTES + "\nSELECT * FROM annual_panel"
 COMPANIES_WITHOUT_REVENUE_SQL = ALL_CTES + """
 SELECT r.cik_str AS cik, arg_min(r.title, r.ordinal) AS company_name

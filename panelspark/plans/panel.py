@@ -37,6 +37,18 @@ SUMMARY_COLUMNS = tuple(ft.WINSORIZED) + tuple(f"{c}_w" for c in ft.WINSORIZED)
 
 APPROX_ACCURACY = 10_000
 
+# Columns reported by the step jobs (keys first).
+RATIO_COLUMNS = (
+    "cik", "end", "ticker", "year", "date", "intangibleassetsnetincludinggoodwill",
+    "ebit_margin", "rnd_per_revenue", "capex_margin", "capex_per_assets", "asset_turnover",
+    "intangible_intensity", "current_asset_ratio", "size_log",
+)
+GROWTH_COLUMNS = ("ticker", "end", "revenue_growth")
+YEARLY_COLUMNS = ("ticker", "year", "end")
+WINSORIZED_COLUMNS = ("ticker", "year", "end") + tuple(f"{c}_w" for c in ft.WINSORIZED)
+LABEL_COLUMNS = ("ticker", "year", "end", "threshold_80th", "is_overperformer")
+TARGET_COLUMNS = ("ticker", "year", "end", "target_next_year", "ebit_margin_pred")
+
 
 def _annual(spark: SparkSession, root: str) -> DataFrame:
     """The annual panel, stored once so that later self-joins read the stored copy."""
@@ -76,33 +88,34 @@ def complete_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_financial_ratios(spark: SparkSession, root: str) -> DataFrame:
-    return ratio_rows(spark, root)
+    return ratio_rows(spark, root).select(*RATIO_COLUMNS)
 
 
 def run_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
-    return growth_rows(spark, root)
+    return growth_rows(spark, root).select(*GROWTH_COLUMNS)
 
 
 def run_latest_per_year(spark: SparkSession, root: str) -> DataFrame:
-    return yearly_rows(spark, root)
+    return yearly_rows(spark, root).select(*YEARLY_COLUMNS)
 
 
 def run_winsorize_ratios(spark: SparkSession, root: str) -> DataFrame:
-    return winsorized_rows(spark, root)
+    return winsorized_rows(spark, root).select(*WINSORIZED_COLUMNS)
 
 
 def run_label_top_quintile(spark: SparkSession, root: str) -> DataFrame:
-    return labelled_rows(spark, root)
+    return labelled_rows(spark, root).select(*LABEL_COLUMNS)
 
 
 def run_approx_top_quintile_label(spark: SparkSession, root: str) -> DataFrame:
     """Top-quintile labels from approximate quantiles, for panels too large for exact ones."""
     rows = ft.winsorize(yearly_rows(spark, root), approx_accuracy=APPROX_ACCURACY)
-    return ft.label_top_quantile(rows, approx_accuracy=APPROX_ACCURACY)
+    labelled = ft.label_top_quantile(rows, approx_accuracy=APPROX_ACCURACY)
+    return labelled.select(*LABEL_COLUMNS)
 
 
 def run_next_year_targets(spark: SparkSession, root: str) -> DataFrame:
-    return ft.next_period_targets(labelled_rows(spark, root))
+    return ft.next_period_targets(labelled_rows(spark, root)).select(*TARGET_COLUMNS)
 
 
 def run_ratio_summary_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -92,12 +92,26 @@ panel AS (
   FROM targets
 )"""
 
-FINANCIAL_RATIOS_SQL = PANEL_CTES + "\nSELECT * FROM ratios"
-REVENUE_GROWTH_SQL = PANEL_CTES + "\nSELECT * FROM growth"
-LATEST_PER_YEAR_SQL = PANEL_CTES + "\nSELECT * FROM yearly"
-WINSORIZED_RATIOS_SQL = PANEL_CTES + "\nSELECT * FROM winsorized"
-TOP_QUINTILE_LABELS_SQL = PANEL_CTES + "\nSELECT * FROM labelled"
-NEXT_YEAR_TARGETS_SQL = PANEL_CTES + "\nSELECT * FROM targets"
+FINANCIAL_RATIOS_SQL = PANEL_CTES + """
+SELECT cik, "end", ticker, year, date, intangibleassetsnetincludinggoodwill, ebit_margin,
+       rnd_per_revenue, capex_margin, capex_per_assets, asset_turnover, intangible_intensity,
+       current_asset_ratio, size_log
+FROM ratios"""
+REVENUE_GROWTH_SQL = PANEL_CTES + '\nSELECT ticker, "end", revenue_growth FROM growth'
+LATEST_PER_YEAR_SQL = PANEL_CTES + '\nSELECT ticker, year, "end" FROM yearly'
+WINSORIZED_RATIOS_SQL = PANEL_CTES + """
+SELECT ticker, year, "end", ebit_margin_w, asset_turnover_w, rnd_per_revenue_w, capex_margin_w,
+       capex_per_assets_w, intangible_intensity_w, revenue_growth_w, current_asset_ratio_w
+FROM winsorized"""
+TOP_QUINTILE_LABELS_SQL = (
+    PANEL_CTES + '\nSELECT ticker, year, "end", threshold_80th, is_overperformer FROM labelled'
+)
+NEXT_YEAR_TARGETS_SQL = (
+    PANEL_CTES + '\nSELECT ticker, year, "end", target_next_year, ebit_margin_pred FROM targets'
+)
+EXPORTED_PANEL_SQL = PANEL_CTES + """
+SELECT ticker, year, cik, company_name, ebit_margin_w, is_overperformer, target_next_year
+FROM panel"""
 LABELLED_PANEL_SQL = PANEL_CTES + "\nSELECT * FROM panel"
 
 RATIO_SUMMARY_STATS_SQL = PANEL_CTES + """,

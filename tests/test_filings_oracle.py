@@ -29,7 +29,7 @@ CASES = [
     (fl.run_annual_duration_filter, sql.ANNUAL_LENGTH_SQL),
     (fl.run_impute_intangibles, sql.IMPUTED_SQL),
     (fl.run_complete_metric_rows, sql.COMPLETE_SQL),
-    (fl.run_dedup_firm_period, sql.ANNUAL_PANEL_SQL),
+    (fl.run_dedup_firm_period, sql.FIRM_PERIOD_SQL),
     (fl.run_companies_without_revenue, sql.COMPANIES_WITHOUT_REVENUE_SQL),
     (fl.run_panel_null_profile, sql.NULL_PROFILE_SQL),
     (fl.run_zero_revenue_count, sql.ZERO_REVENUE_SQL),

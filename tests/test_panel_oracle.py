@@ -26,7 +26,7 @@ CASES = [
     (pn.run_threshold_histogram, sql.THRESHOLD_HISTOGRAM_SQL),
     (pn.run_correlation_matrix, sql.CORRELATION_MATRIX_SQL),
     (pn.run_panel_preview, sql.PANEL_PREVIEW_SQL),
-    (pn.run_export_panel_csv, sql.LABELLED_PANEL_SQL),
+    (pn.run_export_panel_csv, sql.EXPORTED_PANEL_SQL),
 ]
 
 
