@@ -99,9 +99,15 @@ def fit_ridge_batch(
     model_col: str = "model_id",
     max_iter: int = MAX_ITER,
     tol: float = TOL,
+    start: np.ndarray | None = None,
+    fixed: np.ndarray | None = None,
 ) -> pd.DataFrame:
     """Fit ``min 0.5 * lam * sum((beta_j * scale_j)^2) + sum_i w_i * logloss_i`` for every model.
 
+    ``start`` gives initial coefficients (models x (1 + features)); ``fixed``
+    is a boolean mask of the same shape marking coefficients held at their
+    start value (used for profile likelihoods).
+
     ``params`` has one row per model: ``model_col``, ``lam``, class weights
     ``w0``/``w1`` and ``scale_0..scale_{p-1}`` (the deviations used for the
     penalty). Returns ``model_col``, raw-scale ``b0..bp`` (``b0`` the
@@ -110,7 +116,8 @@ def fit_ridge_batch(
     """
     params = params.sort_values(model_col).reset_index(drop=True)
     m, p = len(params), len(features) + 1
-    beta = np.zeros((m, p))
+    beta = np.zeros((m, p)) if start is None else np.array(start, dtype=float).copy()
+    free = np.ones((m, p), dtype=bool) if fixed is None else ~np.asarray(fixed, dtype=bool)
     pen = np.zeros((m, p))
     for j in range(1, p):
         pen[:, j] = params["lam"].to_numpy() * params[f"scale_{j - 1}"].to_numpy() ** 2
@@ -139,7 +146,9 @@ def fit_ridge_batch(
                 for k in range(j, p):
                     h[j, k] = h[k, j] = sums[f"h{j}_{k}"].iloc[i]
             h += np.diag(pen[i])
-            step = np.linalg.lstsq(h, -g, rcond=None)[0]
+            step = np.zeros(p)
+            f = free[i]
+            step[f] = np.linalg.lstsq(h[np.ix_(f, f)], -g[f], rcond=None)[0]
             prev_obj[i], prev_beta[i] = obj, beta[i].copy()
             beta[i] = beta[i] + step
             iterations[i] += 1
@@ -155,6 +164,15 @@ def fit_ridge_batch(
     return out
 
 
+def hessian_at(rows: DataFrame, features: list[str], label: str, params: pd.DataFrame,
+               coefs: pd.DataFrame, model_col: str = "model_id") -> pd.DataFrame:
+    """Loss, gradient and Hessian sums of each model at its fitted coefficients (one job)."""
+    p = len(features) + 1
+    params = params.sort_values(model_col).reset_index(drop=True)
+    beta = coefs.set_index(model_col).loc[params[model_col], [f"b{j}" for j in range(p)]].to_numpy()
+    return _sums(rows, features, label, params, beta, model_col).set_index(model_col)
+
+
 def score_rows(rows: DataFrame, features: list[str], coefs: pd.DataFrame,
                model_col: str = "model_id", out: str = "prob_1") -> DataFrame:
     """Add the fitted positive-class probability of each row's model (broadcast coefficients)."""
