@@ -133,7 +133,8 @@ def fit_ridge_batch(
             if done[i]:
                 continue
             obj = sums["loss"].iloc[i] + 0.5 * float(np.sum(pen[i] * beta[i] ** 2))
-            if obj > prev_obj[i] * (1 + 1e-12) + 1e-300 and np.isfinite(prev_obj[i]):
+            worse = not np.isfinite(obj) or obj > prev_obj[i] * (1 + 1e-12) + 1e-300
+            if worse and np.isfinite(prev_obj[i]):
                 beta[i] = prev_beta[i] + 0.5 * (beta[i] - prev_beta[i])
                 iterations[i] += 1
                 if np.max(np.abs(beta[i] - prev_beta[i])) <= tol * (1 + np.max(np.abs(beta[i]))):
@@ -166,11 +167,12 @@ def fit_ridge_batch(
 
 def hessian_at(rows: DataFrame, features: list[str], label: str, params: pd.DataFrame,
                coefs: pd.DataFrame, model_col: str = "model_id") -> pd.DataFrame:
-    """Loss, gradient and Hessian sums of each model at its fitted coefficients (one job)."""
+    """Loss, gradient and Hessian sums of each model at its fitted coefficients (one job), in model order."""
     p = len(features) + 1
     params = params.sort_values(model_col).reset_index(drop=True)
     beta = coefs.set_index(model_col).loc[params[model_col], [f"b{j}" for j in range(p)]].to_numpy()
-    return _sums(rows, features, label, params, beta, model_col).set_index(model_col)
+    sums = _sums(rows, features, label, params, beta, model_col).set_index(model_col)
+    return sums.reindex(params[model_col])
 
 
 def score_rows(rows: DataFrame, features: list[str], coefs: pd.DataFrame,
