@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.models import backtest as bt
+from panelspark.models import forest as fr
 from panelspark.models.logistic import standardized_coefficients
 from panelspark.models.splits import backtest_schedule, expanding_year_folds
 from panelspark.operators import metrics as mt
@@ -157,7 +158,7 @@ def run_out_of_fold_scores(spark: SparkSession, root: str) -> DataFrame:
     return logistic_backtest(spark, root).out_of_fold()
 
 
-def tuned_thresholds(backtest: bt.Backtest) -> DataFrame:
+def tuned_thresholds(backtest: bt.Backtest | fr.ForestBacktest) -> DataFrame:
     best = mt.best_f1_threshold(backtest.out_of_fold(), by=["test_year"])
     return best.select(F.col("test_year").alias("group"), "threshold", "f1")
 
@@ -166,7 +167,7 @@ def run_best_f1_threshold(spark: SparkSession, root: str) -> DataFrame:
     return tuned_thresholds(logistic_backtest(spark, root))
 
 
-def tuned_threshold_predictions(backtest: bt.Backtest) -> DataFrame:
+def tuned_threshold_predictions(backtest: bt.Backtest | fr.ForestBacktest) -> DataFrame:
     """Backtest rows thresholded per test year at the out-of-fold F1-optimal cut."""
     cuts = tuned_thresholds(backtest).select(
         F.col("group").alias("year"),
@@ -175,16 +176,47 @@ def tuned_threshold_predictions(backtest: bt.Backtest) -> DataFrame:
     )
     joined = backtest.predictions.join(F.broadcast(cuts), "year", "left")
     tuned = mt.apply_threshold(joined, "prob_1", "best_threshold")
-    return tuned.select(
-        "ticker", "year", "company_name", "prob_1", "prediction", "actual", "best_c",
-        "best_threshold", "best_cv_f1",
-    )
+    return tuned.select(*backtest.predictions.columns, "best_threshold", "best_cv_f1")
 
 
 def run_tuned_threshold_backtest(spark: SparkSession, root: str) -> DataFrame:
     return tuned_threshold_predictions(logistic_backtest(spark, root))
 
 
+def fit_random_forest(train: DataFrame, params: dict | None = None, features=bt.BACKTEST_FEATURES,
+                      label: str = bt.LABEL) -> pd.DataFrame:
+    """A balanced forest at one grid point (the first by default): its feature importances."""
+    params = dict(params or fr.FOREST_GRID[0])
+    model = fr.fit_forest(train, params, features, label)
+    importances = model.featureImportances.toArray()
+    return pd.DataFrame({
+        "term": list(features),
+        "importance": [float(v) for v in importances],
+        "num_trees": model.getNumTrees,
+        "max_depth": params["max_depth"],
+        "min_leaf": params["min_leaf"],
+    })
+
+
+def run_fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
+    pdf = fit_random_forest(training_rows(spark, root))
+    return spark.createDataFrame(
+        pdf, "term string, importance double, num_trees int, max_depth int, min_leaf int"
+    )
+
+
+def forest_backtest(spark: SparkSession, root: str) -> fr.ForestBacktest:
+    return fr.walk_forward_forest(complete_panel(spark, root), cut=CUT)
+
+
+def run_walk_forward_forest_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return forest_backtest(spark, root).predictions
+
+
+def run_tuned_threshold_forest_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return tuned_threshold_predictions(forest_backtest(spark, root))
+
+
 def pooled_and_by_year(metric, df: DataFrame, **kw) -> DataFrame:
     """A metric per year plus pooled over all years (year null)."""
     by_year = metric(df, by=["year"], **kw)

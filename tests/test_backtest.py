@@ -117,3 +117,36 @@ def test_test_year_labels_do_not_change_its_predictions(spark):
     a = a[a.year == 2024].sort_values("ticker").prob_1.to_numpy()
     b = b[b.year == 2024].sort_values("ticker").prob_1.to_numpy()
     np.testing.assert_allclose(a, b, atol=1e-12)
+
+
+def test_forest_backtest_scores_each_test_row_once(spark):
+    from panelspark.models import forest as fr
+    from panelspark.plans.backtest import tuned_threshold_predictions
+
+    pdf = synthetic_panel(years=range(2014, 2024), firms=16)
+    panel = spark.createDataFrame(pdf)
+    # a two-point grid keeps the test quick; the registered job searches all 36 points
+    grid = (fr.FOREST_GRID[0], {"num_trees": 20, "max_depth": 3, "min_leaf": 5})
+    result = fr.walk_forward_forest(panel, cut=2021, grid=grid, parallelism=4)
+    preds = result.predictions.toPandas()
+    test = pdf[pdf.year > 2021]
+    assert sorted(zip(preds.ticker, preds.year)) == sorted(zip(test.ticker, test.year))
+    assert preds.prob_1.between(0, 1).all()
+    assert (preds.prediction == (preds.prob_1 > 0.5).astype(int)).all()
+    assert len(result.cv) == 2 * 2
+    assert set(result.best.key) == {2022, 2023}
+    oof = result.out_of_fold().toPandas()
+    # each test year pools the five validation years of its chosen candidate
+    for key, grp in oof.groupby("test_year"):
+        assert sorted(grp.year.unique()) == list(range(key - 5, key))
+    tuned = tuned_threshold_predictions(result).toPandas()
+    assert (tuned.prediction == (tuned.prob_1 >= tuned.best_threshold).astype(int)).all()
+
+
+def test_balanced_weights_sum_to_row_count(spark):
+    from panelspark.models.forest import with_balanced_weights
+
+    pdf = synthetic_panel()
+    w = with_balanced_weights(spark.createDataFrame(pdf)).toPandas()
+    assert w.weight.sum() == pytest.approx(len(pdf))
+    assert w.groupby("target_next_year").weight.sum().tolist() == pytest.approx([len(pdf) / 2] * 2)
