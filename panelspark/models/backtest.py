@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.models.lasso import spread_models
 from panelspark.models.logistic import fit_ridge_batch, model_stats, score_rows
 from panelspark.models.splits import Fold, distinct_periods, expanding_folds
 from panelspark.operators.metrics import neg_log_loss
@@ -117,7 +118,7 @@ def grid_search(panel: DataFrame, training_sets: dict[int, int], grid=C_GRID,
                 plans.append(
                     ModelPlan(len(plans), key, f.fold, cand, c, f.train_first, f.train_last, f.valid_year)
                 )
-    rows = materialize(assign_rows(panel, plans))
+    rows = materialize(spread_models(assign_rows(panel, plans), evaluations_per_row=1))
     coefs, _ = fit_plans(rows, plans, features, label)
     scored = score_rows(rows, list(features), coefs)
     losses = neg_log_loss(scored, label=label, score="prob_1", by=["model_id", "role"]).toPandas()
@@ -181,7 +182,7 @@ def walk_forward_logistic(panel: DataFrame, cut: int = DEFAULT_CUT, grid=C_GRID,
         ModelPlan(i, int(r.key), 0, int(r.candidate_id), float(r.c), years[0], int(r.key) - 1, int(r.key))
         for i, r in enumerate(best.itertuples())
     ]
-    rows = materialize(assign_rows(panel, plans))
+    rows = materialize(spread_models(assign_rows(panel, plans), evaluations_per_row=1))
     coefs, _ = fit_plans(rows, plans, features, label)
     scored = score_rows(rows.where(F.col("role") == "valid"), list(features), coefs)
     spark = panel.sparkSession
