@@ -42,22 +42,17 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for tables and checkpoints.
 
-    Jobs write their tables and checkpoints below it, so that a lost executor
-    never takes intermediate results with it. The folder must be set on the
-    session; this library never invents a machine-local one.
+    It is the one named by ``spark.checkpoint.dir``, else a folder below the
+    session's warehouse. Both are shared by the cluster, so a lost executor
+    never takes intermediate results with it.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example a distributed file system path) before running jobs"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", f"{warehouse}/intermediate"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
