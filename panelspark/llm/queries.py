@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from panelspark.llm.mixing import mix_sources
 from panelspark.llm.quality_rules import apply_quality_rules
 from panelspark.llm.snapshots import format_chats
 from panelspark.llm.token_counts import count_tokens
+from panelspark.llm.token_files import read_token_files, write_token_files
+from panelspark.session import table_path
 from panelspark.sources.tables import read_table
 
 
@@ -46,3 +49,19 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality verdict on every document, with the figures it rests on."""
     return apply_quality_rules(read_table(spark, root, "documents"))
+
+
+def token_digests(documents: DataFrame) -> DataFrame:
+    """Write the documents' token files and return what the files hold, as a digest per document."""
+    spark = documents.sparkSession
+    folder = table_path(spark, f"token-files-{uuid.uuid4().hex}")
+    write_token_files(documents, tokenizer_file("byte_bpe_50k.json"), folder)
+    length = F.octet_length("ids").cast("long") / 4
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", length.cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Token files of all documents, read back: place, length and checksum of each document's ids."""
+    return token_digests(read_table(spark, root, "documents"))
