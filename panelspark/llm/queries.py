@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelspark.llm.decontamination import find_benchmark_passages
 from panelspark.llm.mixing import mix_sources
 from panelspark.llm.quality_rules import apply_quality_rules
 from panelspark.llm.snapshots import format_chats
@@ -65,3 +66,14 @@ def token_digests(documents: DataFrame) -> DataFrame:
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     """Token files of all documents, read back: place, length and checksum of each document's ids."""
     return token_digests(read_table(spark, root, "documents"))
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Which benchmark items each document repeats, and how many of its words lie in them."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(documents, read_table(spark, root, "benchmark"))
+    names = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return found.select(
+        "document.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
