@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.decontamination import find_benchmark_passages
 from panelspark.llm.mixing import mix_sources
+from panelspark.llm.ngram_join import join_similar_documents
 from panelspark.llm.quality_rules import apply_quality_rules
 from panelspark.llm.snapshots import format_chats
 from panelspark.llm.token_counts import count_tokens
@@ -77,3 +78,8 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
         "document.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word shingles."""
+    return join_similar_documents(read_table(spark, root, "documents"), width=3, percent=90)
