@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.components import connected_components
+from panelspark.llm.counters import sum_counters
 from panelspark.llm.text import WHITE_SPACE, alphabet, find_words, hash_windows, hash_words, mix, slices
 from panelspark.session import materialize
 
@@ -64,33 +65,12 @@ def _summaries(documents: DataFrame, width: int) -> DataFrame:
 def _shingle_counts(documents: DataFrame, width: int) -> np.ndarray:
     """How many documents have a shingle of each hash bucket; the number of buckets is fixed."""
     mask = np.uint64((1 << COUNTER_BITS) - 1)
-    chunk = 1 << COUNTER_BITS - 4
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
-            for own in shingle_sets(batch.column(0), width):
-                np.add.at(counts, (own & mask).astype(np.int64), 1)
-        for first in range(0, len(counts), chunk):
-            used = np.flatnonzero(counts[first : first + chunk])
-            values = counts[first : first + chunk][used]
-            row = {"chunk": [first], "used": [used.astype("<i4").tobytes()], "counts": [values.astype("<i8").tobytes()]}
-            yield pa.RecordBatch.from_pydict(row)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for first, used, values in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                sums.setdefault(first, np.zeros(chunk, np.int64))[np.frombuffer(used, "<i4")] += np.frombuffer(values, "<i8")
-        for first, own in sums.items():
-            used = np.arange(chunk, dtype="<i4").tobytes()
-            yield pa.RecordBatch.from_pydict({"chunk": [first], "used": [used], "counts": [own.astype("<i8").tobytes()]})
-
-    schema = "chunk long, used binary, counts binary"
-    counts = np.zeros(1 << COUNTER_BITS, np.int64)
-    for row in documents.select("text").mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).collect():
-        counts[row.chunk : row.chunk + chunk] = np.frombuffer(row.counts, "<i8")
-    return counts
+    def count(batch: pa.RecordBatch, counts: np.ndarray) -> None:
+        for own in shingle_sets(batch.column(0), width):
+            np.add.at(counts, (own & mask).astype(np.int64), 1)
+
+    return sum_counters(documents.select("text"), count, 1 << COUNTER_BITS)
 
 
 def choose_prefix(common: np.ndarray, least: int) -> tuple[int, int]:

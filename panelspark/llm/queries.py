@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.decontamination import find_benchmark_passages
+from panelspark.llm.line_dedup import remove_repeated_lines
 from panelspark.llm.mixing import mix_sources
 from panelspark.llm.ngram_join import join_similar_documents
 from panelspark.llm.quality_rules import apply_quality_rules
+from panelspark.llm.resampling import resample_documents
 from panelspark.llm.snapshots import format_chats
 from panelspark.llm.token_counts import count_tokens
 from panelspark.llm.token_files import read_token_files, write_token_files
@@ -83,3 +85,13 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word shingles."""
     return join_similar_documents(read_table(spark, root, "documents"), width=3, percent=90)
+
+
+def documents_without_shared_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier one has."""
+    return remove_repeated_lines(read_table(spark, root, "documents"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A sample of the documents that resembles those labelled good and not toxic."""
+    return resample_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
