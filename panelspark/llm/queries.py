@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.decontamination import find_benchmark_passages
+from panelspark.llm.main_text import extract_main_text
 from panelspark.llm.line_dedup import remove_repeated_lines
 from panelspark.llm.mixing import mix_sources
 from panelspark.llm.ngram_join import join_similar_documents
@@ -95,3 +96,8 @@ def documents_without_shared_blocks(spark: SparkSession, root: str) -> DataFrame
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """A sample of the documents that resembles those labelled good and not toxic."""
     return resample_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, root, "pages"))
