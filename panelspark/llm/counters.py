@@ -26,20 +26,31 @@ def sum_counters(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray],
         for first in range(0, size, CHUNK):
             own = counts[first : first + CHUNK]
             used = np.flatnonzero(own)
-            row = {"first": [first], "used": [used.astype("<i4").tobytes()], "counts": [own[used].astype("<i8").tobytes()]}
-            yield pa.RecordBatch.from_pydict(row)
+            if 3 * len(used) > len(own):
+                used = np.arange(len(own))
+                places = b""
+            else:
+                places = used.astype("<u2").tobytes()
+            wide = int(own.max(initial=0)) >= 1 << 32
+            counts_sent = own[used].astype("<u8" if wide else "<u4").tobytes()
+            yield pa.RecordBatch.from_pydict({"first": [first], "wide": [wide], "used": [places], "counts": [counts_sent]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for first, used, values in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                sums.setdefault(first, np.zeros(CHUNK, np.int64))[np.frombuffer(used, "<i4")] += np.frombuffer(values, "<i8")
+            for first, wide, used, values in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                values = np.frombuffer(values, "<u8" if wide else "<u4").astype(np.int64)
+                places = np.frombuffer(used, "<u2") if used else slice(0, len(values))
+                sums.setdefault(first, np.zeros(CHUNK, np.int64))[places] += values
         for first, own in sums.items():
-            every = np.arange(CHUNK, dtype="<i4").tobytes()
-            yield pa.RecordBatch.from_pydict({"first": [first], "used": [every], "counts": [own.astype("<i8").tobytes()]})
+            yield pa.RecordBatch.from_pydict({"first": [first], "counts": [own.astype("<i8").tobytes()]})
 
-    schema = "first long, used binary, counts binary"
     total = np.zeros(-(-size // CHUNK) * CHUNK, np.int64)
-    for row in rows.mapInArrow(fill, schema).repartition("first").mapInArrow(add, schema).toLocalIterator():
+    for row in (
+        rows.mapInArrow(fill, "first long, wide boolean, used binary, counts binary")
+        .repartition("first")
+        .mapInArrow(add, "first long, counts binary")
+        .toLocalIterator()
+    ):
         total[row.first : row.first + CHUNK] = np.frombuffer(row.counts, "<i8")
     return total[:size]

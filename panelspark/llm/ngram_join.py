@@ -27,8 +27,12 @@ _LETTERS = alphabet(WHITE_SPACE, fold_case=True)
 COUNTER_BITS = 20
 MAX_SHARED = 4
 VERIFY_COST = 20.0
+#: Documents that share an ordinary shingle by chance, beyond those that the counters tell of.
+CHANCE_PARTNERS = 0.2
 PAIRED_UP_TO = 50
 BLOCK = 256
+#: Up to so many candidates (about 30 MB) go to every task; more are joined by a shuffle of the texts.
+SENT_MEMBERS = 1_000_000
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -89,43 +93,46 @@ def choose_prefix(common: np.ndarray, least: int) -> tuple[int, int]:
 
 
 def _prefixes(documents: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """``id``, ``shared`` and the ``shingles`` of each document's prefix."""
+    """``id``, ``shared``, the ``size`` of the whole set, and the ``shingles`` of each document's prefix."""
     sent = documents.sparkSession.sparkContext.broadcast(counts)
     mask = np.uint64((1 << COUNTER_BITS) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = sent.value
-        others = np.maximum(counts - int(counts.mean()) - 1, 0)
+        others = np.maximum(counts - int(counts.mean()) - 1, 0) + CHANCE_PARTNERS
         for batch in batches:
-            prefixes, shared = [], []
+            prefixes, shared, sizes = [], [], []
             for own in shingle_sets(batch.column(1), width):
                 buckets = (own & mask).astype(np.int64)
                 order = np.lexsort((own, counts[buckets]))
                 length, needed = choose_prefix(others[buckets[order]], -(-percent * len(own) // 100))
                 prefixes.append(own[order[:length]].view(np.int64))
                 shared.append(needed)
-            arrays = [pa.array(shared, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["id", "shared", "shingles"])
+                sizes.append(len(own))
+            arrays = [pa.array(shared, pa.int32()), pa.array(sizes, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["id", "shared", "size", "shingles"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"id {kind}, shared int, shingles array<long>")
+    return documents.select("doc_id", "text").mapInArrow(run, f"id {kind}, shared int, size int, shingles array<long>")
 
 
-def _candidates(prefixes: DataFrame) -> DataFrame:
+def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) whose connected components hold every pair that can be similar.
 
-    A shingle in up to 50 prefixes pairs their documents, which must then share as
-    many shingles as the shorter prefix asks for. A more common one links all its
+    A shingle in up to 50 prefixes pairs their documents. They must be of similar
+    size and share as many shingles as the shorter prefix asks for. A more common one links all its
     documents with the first of them, so the number of rows stays in proportion.
     """
-    rows = materialize(prefixes.select("id", "shared", F.explode("shingles").alias("shingle")))
-    uses = rows.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("id").alias("first")).filter("uses > 1")
+    rows = prefixes.select("id", "shared", "size", F.explode("shingles").alias("shingle"))
+    uses = rows.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1")
     met = materialize(rows.join(uses, "shingle"))
-    few = met.filter(F.col("uses") <= PAIRED_UP_TO).select("shingle", "id", "shared")
-    other = few.select("shingle", F.col("id").alias("b"), F.col("shared").alias("shared_b"))
-    pairs = few.withColumnRenamed("id", "a").join(other, "shingle").filter("a < b").groupBy("a", "b")
+    few = met.filter(F.col("uses") <= PAIRED_UP_TO).select("shingle", "id", "shared", "size")
+    other = few.select("shingle", F.col("id").alias("b"), F.col("shared").alias("shared_b"), F.col("size").alias("size_b"))
+    alike = F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent
+    pairs = few.withColumnRenamed("id", "a").join(other, "shingle").filter((F.col("a") < F.col("b")) & alike).groupBy("a", "b")
     pairs = pairs.agg(F.count("*").alias("found"), F.min(F.least("shared", "shared_b")).alias("needed"))
-    many = met.filter(F.col("uses") > PAIRED_UP_TO).select(F.col("first").alias("a"), F.col("id").alias("b"))
+    many = met.filter(F.col("uses") > PAIRED_UP_TO).select("shingle", F.col("id").alias("b"))
+    many = many.join(many.groupBy("shingle").agg(F.min("b").alias("a")), "shingle").select("a", "b")
     return pairs.filter("found >= needed").select("a", "b").unionByName(many.filter("a <> b").distinct())
 
 
@@ -164,7 +171,9 @@ def _verified(documents: DataFrame, candidates: DataFrame, width: int, percent:
     """Links that connect the same documents as all similar pairs among the candidates do."""
     clusters = materialize(connected_components(candidates))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = clusters.join(sizes, "component")
+    members = materialize(clusters.join(sizes, "component"))
+    if members.count() <= SENT_MEMBERS:
+        members = F.broadcast(members)
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +211,8 @@ def join_similar_documents(documents: DataFrame, width: int = 5, percent: int =
     classes = materialize(summaries.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")))
     prefixes = _prefixes(documents, width, percent, _shingle_counts(documents, width))
     prefixes = prefixes.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    links = _verified(documents, _candidates(prefixes), width, percent)
+    prefixes = materialize(prefixes)
+    links = _verified(documents, _candidates(prefixes, percent), width, percent)
     groups = connected_components(links).withColumnRenamed("id", "first")
     classes = classes.join(groups, "first", "left").withColumn("component", F.coalesce("component", "first"))
     found = summaries.join(classes.drop("first"), same, "left")
