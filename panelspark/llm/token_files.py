@@ -21,6 +21,8 @@ from panelspark.llm.chunks import ChunkMemo, text_groups
 from panelspark.llm.range_coder import decode, encode
 
 FRAME_IDS = 4_000_000
+#: The offsets of up to so many frames (about 30 MB) go to every reading task; more are joined by a shuffle.
+SENT_FRAMES = 1_000_000
 
 _memos: dict[str, ChunkMemo] = {}
 
@@ -128,6 +130,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy("shard", "frame").rowsBetween(Window.unboundedPreceding, -1)
     starts = frames.select("shard", "frame", size.alias("size"))
     starts = starts.select("shard", "frame", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
+    if frames.count() <= SENT_FRAMES:
+        starts = F.broadcast(starts)
     return documents.join(starts, ["shard", "frame"]).select(
         "doc_id", (F.col("before") + F.col("inside")).alias("start"), "ids"
     )
