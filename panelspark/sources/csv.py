@@ -10,6 +10,7 @@ with full precision.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -19,11 +20,17 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
+#: Stands for quoted empty text while a file is read; control characters keep it apart from real text.
+EMPTY_TEXT = "\x00\x01empty\x01\x00"
+
+
 def write_csv_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headered CSV files, replacing earlier output."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
@@ -31,10 +38,12 @@ def write_csv_table(df: DataFrame, path: str) -> None:
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by ``write_csv_table`` with a declared schema."""
-    return (
+    rows = (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
+        .options(**CSV_OPTIONS | {"emptyValue": EMPTY_TEXT})
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    texts = [field.name for field in schema if isinstance(field.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})

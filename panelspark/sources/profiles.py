@@ -19,12 +19,20 @@ def read_company_profiles(profiles: DataFrame) -> DataFrame:
 
     Only the two fields are parsed. A JSON string is taken exactly (no
     trimming), a JSON number as its digits, a missing key or JSON null as
-    null, and a document that is not valid JSON gives nulls.
+    null, and a document that is not valid JSON gives nulls. A number is written
+    in plain decimal digits, without an exponent or closing zeros.
     """
-    parsed = F.from_json("doc", PROFILE_FIELDS)
+    # Inside brackets, text after the document is an error or a second item.
+    document = F.try_parse_json(F.concat(F.lit("["), F.col("doc"), F.lit("]")))
+    alone = document.isNotNull() & F.try_variant_get(document, "$[1]", "variant").isNull()
+    parsed = F.when(alone, F.from_json("doc", PROFILE_FIELDS, {"allowSingleQuotes": "false"}))
+    number = F.try_variant_get(document, "$[0].sic", "decimal(38,10)")
+    quoted = F.schema_of_variant(F.try_variant_get(document, "$[0].sic", "variant")) == "STRING"
+    digits = F.regexp_replace(number.cast("string"), r"\.?0*$", "")
+    sic = F.when(~alone | quoted | number.isNull(), parsed.getField("sic")).otherwise(digits)
     return profiles.select(
         F.col("cik").cast("bigint").alias("cik"),
-        parsed.getField("sic").alias("sic"),
+        sic.alias("sic"),
         parsed.getField("sicDescription").alias("sic_description"),
     )
 
