@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.models.lasso import spread_models
 from panelspark.models.logistic import fit_ridge_batch, model_stats, score_rows
 from panelspark.models.splits import Fold, distinct_periods, expanding_folds
 from panelspark.operators.metrics import neg_log_loss
@@ -70,6 +69,14 @@ def assign_rows(panel: DataFrame, plans: list[ModelPlan], period: str = "year")
     return exploded.withColumn("model_id", F.col("_a.model_id")).withColumn("role", role).drop("_a")
 
 
+def spread_rows(assigned: DataFrame) -> DataFrame:
+    """Deal the rows of every model out over all partitions.
+
+    Fits only need sums per model, which combine from any number of partitions.
+    """
+    return assigned.repartition("model_id", F.pmod(F.xxhash64(*assigned.columns), F.lit(1024)))
+
+
 def fit_plans(rows: DataFrame, plans: list[ModelPlan], features=BACKTEST_FEATURES,
               label: str = LABEL) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Balanced, standardized ridge fits of every plan on its 'train' rows.
@@ -91,6 +98,8 @@ def fit_plans(rows: DataFrame, plans: list[ModelPlan], features=BACKTEST_FEATURE
         sd = stats[f"sd_{j}"].fillna(0.0)
         params[f"scale_{j}"] = np.where(sd > 0, sd, 1.0)
     coefs = fit_ridge_batch(train, features, label, params)
+    if not coefs["converged"].all():
+        raise RuntimeError(f"ridge fits did not converge: models {coefs.loc[~coefs['converged'], 'model_id'].tolist()}")
     return coefs, stats
 
 
@@ -118,7 +127,7 @@ def grid_search(panel: DataFrame, training_sets: dict[int, int], grid=C_GRID,
                 plans.append(
                     ModelPlan(len(plans), key, f.fold, cand, c, f.train_first, f.train_last, f.valid_year)
                 )
-    rows = materialize(spread_models(assign_rows(panel, plans), evaluations_per_row=1))
+    rows = materialize(spread_rows(assign_rows(panel, plans)))
     coefs, _ = fit_plans(rows, plans, features, label)
     scored = score_rows(rows, list(features), coefs)
     losses = neg_log_loss(scored, label=label, score="prob_1", by=["model_id", "role"]).toPandas()
@@ -182,7 +191,7 @@ def walk_forward_logistic(panel: DataFrame, cut: int = DEFAULT_CUT, grid=C_GRID,
         ModelPlan(i, int(r.key), 0, int(r.candidate_id), float(r.c), years[0], int(r.key) - 1, int(r.key))
         for i, r in enumerate(best.itertuples())
     ]
-    rows = materialize(spread_models(assign_rows(panel, plans), evaluations_per_row=1))
+    rows = materialize(spread_rows(assign_rows(panel, plans)))
     coefs, _ = fit_plans(rows, plans, features, label)
     scored = score_rows(rows.where(F.col("role") == "valid"), list(features), coefs)
     spark = panel.sparkSession

@@ -66,7 +66,7 @@ def fit_forest(train: DataFrame, params: dict, features=BACKTEST_FEATURES, label
         numTrees=params["num_trees"],
         maxDepth=params["max_depth"],
         minInstancesPerNode=params["min_leaf"],
-        featureSubsetStrategy="sqrt",
+        featureSubsetStrategy="1",
         seed=seed,
     )
     return forest.fit(_assembled(weighted, features).withColumn("_label", F.col(label).cast("double")))
