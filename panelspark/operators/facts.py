@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions import duration_days, pad_identifier
-from panelspark.operators.joins import broadcast_if_small
 from panelspark.sources.facts import LONG_FACT_COLUMNS, flatten_fact_series
 
 # Taxonomy and unit pairs in the order they are tried for each company and tag.
@@ -93,8 +92,8 @@ def pair_priority(taxonomy: Column | str = "taxonomy", unit: Column | str = "uni
 
 
 def dictionary_tags(tag_dictionary: DataFrame) -> DataFrame:
-    """Distinct dictionary tags, broadcast when the dictionary is small."""
-    return broadcast_if_small(tag_dictionary.select("tag").distinct())
+    """Distinct dictionary tags."""
+    return tag_dictionary.select("tag").distinct()
 
 
 def choose_series(series: DataFrame, tag_dictionary: DataFrame) -> DataFrame:
@@ -169,7 +168,7 @@ def resolve_tag_fallback(
     By default the tag ranked last in the dictionary wins; ``prefer="first"``
     lets the first-ranked tag win instead.
     """
-    dictionary = broadcast_if_small(tag_dictionary.select("metric", "tag", "tag_rank").distinct())
+    dictionary = tag_dictionary.select("metric", "tag", "tag_rank").distinct()
     joined = facts.join(dictionary, "tag")
     payload = F.struct("tag", *_FILING_FIELDS)
     pick = F.max_by if prefer == "last" else F.min_by

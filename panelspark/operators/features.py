@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.operators.ranks import exact_quantiles, sketched_quantiles
+
 from panelspark.functions import fiscal_year, log_size, safe_ratio
 
 # Ratio name -> (numerator, denominator), computed on each annual row.
@@ -92,28 +94,14 @@ def latest_per_period(
 
 
 def quantile_bounds(
-    df: DataFrame, cols: tuple[str, ...], probs: tuple[float, float] = (0.01, 0.99),
-    approx_accuracy: int | None = None,
+    df: DataFrame, cols: tuple[str, ...], probs: tuple[float, float] = (0.01, 0.99), approximate: bool = False
 ) -> DataFrame:
-    """One row of lower and upper quantiles per column, over all rows.
-
-    Exact quantiles interpolate linearly between order statistics; with
-    ``approx_accuracy`` the streaming approximation is used instead.
-    """
-    lo, hi = probs
-    aggs = []
-    for c in cols:
-        if approx_accuracy is None:
-            aggs += [
-                F.percentile(c, lo).alias(f"_lo_{c}"),
-                F.percentile(c, hi).alias(f"_hi_{c}"),
-            ]
-        else:
-            aggs += [
-                F.percentile_approx(c, lo, approx_accuracy).alias(f"_lo_{c}"),
-                F.percentile_approx(c, hi, approx_accuracy).alias(f"_hi_{c}"),
-            ]
-    return df.agg(*aggs)
+    """One row of lower and upper quantiles per column, over all rows, all columns in one pass."""
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])).alias("_v"))
+    quantiles = sketched_quantiles if approximate else exact_quantiles
+    found = quantiles(long.select("_v.*"), "value", probs, ["column"])
+    own = {c: F.max(F.when(F.col("column") == c, F.col("quantiles"))) for c in cols}
+    return found.agg(*[own[c][i].alias(f"_{side}_{c}") for c in cols for i, side in enumerate(("lo", "hi"))])
 
 
 def winsorize(
@@ -121,7 +109,7 @@ def winsorize(
     cols: tuple[str, ...] = WINSORIZED,
     probs: tuple[float, float] = (0.01, 0.99),
     fit_on: str | None = None,
-    approx_accuracy: int | None = None,
+    approximate: bool = False,
     suffix: str = "_w",
 ) -> DataFrame:
     """Clip each column to quantiles pooled over all rows, as ``<col>_w``.
@@ -131,7 +119,7 @@ def winsorize(
     bounds form a single row that is broadcast and joined on a constant key.
     """
     fit = df.where(fit_on) if fit_on else df
-    bounds = quantile_bounds(fit, cols, probs, approx_accuracy).withColumn("_one", F.lit(1))
+    bounds = quantile_bounds(fit, cols, probs, approximate).withColumn("_one", F.lit(1))
     joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one")
     clipped = {}
     for c in cols:
@@ -147,18 +135,15 @@ def label_top_quantile(
     q: float = 0.8,
     threshold_col: str = "threshold_80th",
     label_col: str = "is_overperformer",
-    approx_accuracy: int | None = None,
+    approximate: bool = False,
 ) -> DataFrame:
     """Per-``by`` ``q`` quantile of ``col``; rows at or above it are labelled 1.
 
     Rows with a null value get a null label. The per-period thresholds are one
     row per period, joined back by period.
     """
-    if approx_accuracy is None:
-        agg = F.percentile(col, q)
-    else:
-        agg = F.percentile_approx(col, q, approx_accuracy)
-    thresholds = df.groupBy(by).agg(agg.alias(threshold_col))
+    quantiles = sketched_quantiles if approximate else exact_quantiles
+    thresholds = quantiles(df, col, [q], [by]).select(by, F.col("quantiles")[0].alias(threshold_col))
     joined = df.join(thresholds, by, "left")
     x, t = F.col(col), F.col(threshold_col)
     return joined.withColumn(
@@ -230,14 +215,14 @@ LABELLED_PANEL_COLUMNS = (
 )
 
 
-def labelled_panel(annual_panel: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
+def labelled_panel(annual_panel: DataFrame, approximate: bool = False) -> DataFrame:
     """The whole feature chain from the annual panel to the labelled firm-year panel."""
     labelled = (
         annual_panel.transform(financial_ratios)
         .transform(revenue_growth)
         .transform(latest_per_period)
-        .transform(lambda d: winsorize(d, approx_accuracy=approx_accuracy))
-        .transform(lambda d: label_top_quantile(d, approx_accuracy=approx_accuracy))
+        .transform(lambda d: winsorize(d, approximate=approximate))
+        .transform(lambda d: label_top_quantile(d, approximate=approximate))
         .transform(next_period_targets)
     )
     return labelled.select(*LABELLED_PANEL_COLUMNS)

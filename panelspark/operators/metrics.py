@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.operators.joins import broadcast_if_small
 from panelspark.session import materialize
 
 EPS = 2.220446049250313e-16
@@ -127,7 +126,7 @@ def cumulative_counts(df: DataFrame, label: str = "actual", score: str = "prob_1
         F.sum("_pneg").over(whole).alias("n_neg"),
         F.lead("_first").over(nxt).alias("_next_first"),
     )
-    joined = ranged.join(broadcast_if_small(offsets), ["_part", *by])
+    joined = ranged.join(offsets, ["_part", *by])
     run = Window.partitionBy("_part", *by).orderBy(F.col("_s").desc())
     upto = run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return joined.select(

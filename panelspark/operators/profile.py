@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.operators.ranks import exact_quantiles
+
 
 def _long(one_row: DataFrame, items: list) -> DataFrame:
     """Explode a list of struct expressions over a single-row frame."""
@@ -53,12 +55,15 @@ def summary_stats(df: DataFrame, cols: list[str]) -> DataFrame:
             F.count(x).alias(f"n{i}"),
             F.count_if(x.isNull()).alias(f"z{i}"),
             F.min(x).alias(f"min{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"sd{i}"),
             F.max(x).alias(f"max{i}"),
         ]
     one = df.agg(*aggs)
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])).alias("_v"))
+    quartiles = exact_quantiles(long.select("_v.*"), "value", (0.25, 0.5, 0.75), ["column"])
+    own = [F.max(F.when(F.col("column") == c, F.col("quantiles"))).alias(f"q{i}") for i, c in enumerate(cols)]
+    one = one.join(quartiles.agg(*own), F.lit(True))
     items = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -82,7 +87,7 @@ def iqr_outliers(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
 
     Quartiles are exact over all non-null values; nulls are never reported.
     """
-    q = df.agg(F.percentile(col, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
+    q = exact_quantiles(df, col, (0.25, 0.75)).withColumnRenamed("quantiles", "_q")
     fences = q.select(
         F.lit(1).alias("_one"),
         (F.col("_q")[0] - k * (F.col("_q")[1] - F.col("_q")[0])).alias("_lo"),

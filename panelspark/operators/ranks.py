@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.session import materialize
@@ -22,3 +24,49 @@ def add_global_rank(df: DataFrame, *order: str, rank: str = "rank") -> DataFrame
     own = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     ranked = ranged.withColumn("_own", own).join(sizes, "_range")
     return ranked.withColumn(rank, F.col("_before") + F.col("_own")).drop("_range", "_before", "_own")
+
+
+def _between(low: Column, high: Column, place: Column) -> Column:
+    """Linear interpolation between the values at the places around ``place``."""
+    return F.when(low == high, low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
+
+
+def exact_quantiles(values: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """Per group ``by``, the quantiles of the non-null ``value`` as an array ``quantiles``.
+
+    A quantile interpolates linearly between its two neighbouring order
+    statistics. They are found by their global rank, so no task holds all values
+    of a group. Without rows there is no result row for the group.
+    """
+    rows = values.select(*by, F.col(value).cast("double").alias("_value")).filter("_value is not null")
+    ranked = materialize(add_global_rank(rows.withColumn("_tie", F.monotonically_increasing_id()), *by, "_value", "_tie"))
+    sizes = ranked.groupBy(*by).agg(F.min("rank").alias("_first"), F.count("*").alias("_n"))
+    on = [F.col(f"r.{name}").eqNullSafe(F.col(f"s.{name}")) for name in by] or [F.lit(True)]
+    placed = ranked.alias("r").join(F.broadcast(sizes).alias("s") if not by else sizes.alias("s"), on)
+    place, own = [F.lit(p) * (F.col("_n") - 1) for p in probs], F.col("rank") - F.col("_first")
+    sides = [
+        F.max(F.when(own == side(at), F.col("_value"))).alias(f"_{name}{i}")
+        for i, at in enumerate(place)
+        for name, side in (("low", F.floor), ("high", F.ceil))
+    ]
+    found = placed.groupBy(*[F.col(f"r.{name}").alias(name) for name in by], "_n").agg(*sides)
+    return found.select(*by, F.array(*[_between(F.col(f"_low{i}"), F.col(f"_high{i}"), at) for i, at in enumerate(place)]).alias("quantiles"))
+
+
+def sketched_quantiles(values: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), size: int = 1600) -> DataFrame:
+    """As ``exact_quantiles``, from one mergeable sketch per group.
+
+    Groups of up to about a thousand values are exact; beyond that the rank error
+    stays well below one hundredth of the group. The sketch is read at 2,000 even
+    steps, because it takes constant ranks only.
+    """
+    x = F.col(value).cast("double")
+    sketches = values.filter(x.isNotNull()).groupBy(*by).agg(F.kll_sketch_agg_double(x, size).alias("_sketch"), F.count(x).alias("_n"))
+    steps = F.lit([step / 2000 for step in range(2001)])
+    sketches = sketches.withColumn("_read", F.kll_sketch_get_quantile_double("_sketch", steps))
+    place = [F.lit(p) * (F.col("_n") - 1) for p in probs]
+
+    def at(position: Column) -> Column:
+        return F.get("_read", F.round((position + 0.5) / F.col("_n") * 2000).cast("int"))
+
+    return sketches.select(*by, F.array(*[_between(at(F.floor(p)), at(F.ceil(p)), p) for p in place]).alias("quantiles"))

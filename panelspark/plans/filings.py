@@ -16,7 +16,7 @@ from panelspark.functions import fiscal_year, pad_identifier
 from panelspark.operators import facts as fx
 from panelspark.operators import universe as uv
 from panelspark.operators.profile import null_profile
-from panelspark.session import table_path
+from panelspark.session import materialize, table_path
 from panelspark.sources.directory import pad_cik, read_ticker_directory
 from panelspark.sources.facts import LONG_FACT_COLUMNS, flatten_fact_series
 from panelspark.sources.profiles import read_company_profiles
@@ -194,7 +194,7 @@ def run_companies_without_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def run_panel_null_profile(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return null_profile(imputed_annual_rows(t, roster_frame(t)))
+    return null_profile(fx.annual_duration_filter(company_rows(t, roster_frame(t))).select(*fx.ANNUAL_PANEL_COLUMNS))
 
 
 def zero_revenue_count(panel: DataFrame, col: str = "revenue") -> DataFrame:
@@ -234,9 +234,8 @@ def build_annual_panel(spark: SparkSession, root: str) -> DataFrame:
     roster = build_company_roster(spark, root)
     series = roster_series(t, roster)
     fallback = fallback_facts(t, series)
-    imputed = fx.impute_intangibles(
-        fx.annual_duration_filter(fx.attach_company(fx.widen_on_revenue(fallback), roster))
-    )
+    yearly = materialize(fx.annual_duration_filter(fx.attach_company(fx.widen_on_revenue(fallback), roster)))
+    imputed = fx.impute_intangibles(yearly)
     panel = fx.dedup_firm_period(fx.complete_metric_rows(imputed))
 
     path = table_path(spark, "annual_panel")
@@ -245,7 +244,7 @@ def build_annual_panel(spark: SparkSession, root: str) -> DataFrame:
 
     reports = {
         "annual_panel_companies_without_revenue": fx.companies_without_revenue(roster, fallback),
-        "annual_panel_null_profile": null_profile(imputed),
+        "annual_panel_null_profile": null_profile(yearly.select(*fx.ANNUAL_PANEL_COLUMNS)),
         "annual_panel_zero_revenue": zero_revenue_count(written),
     }
     for name, report in reports.items():

@@ -210,6 +210,6 @@ SELECT ticker, CAST(year("end") AS INTEGER) AS year, count(*) AS n_rows FROM ann
 GROUP BY ALL HAVING count(*) > 1"""
 NULL_PROFILE_SQL = ALL_CTES + """
 SELECT u.column_name, u.n_null, t.n_rows FROM (
-  UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM imputed)
+  UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM (SELECT * EXCLUDE (ordinal) FROM annual_length))
   ON COLUMNS(*) INTO NAME column_name VALUE n_null) u
-CROSS JOIN (SELECT count(*) AS n_rows FROM imputed) t"""
+CROSS JOIN (SELECT count(*) AS n_rows FROM annual_length) t"""

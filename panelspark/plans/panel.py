@@ -35,7 +35,6 @@ SELECTION_FEATURES = (
 # Ratios reported before and after clipping.
 SUMMARY_COLUMNS = tuple(ft.WINSORIZED) + tuple(f"{c}_w" for c in ft.WINSORIZED) + ("size_log",)
 
-APPROX_ACCURACY = 10_000
 
 # Columns reported by the step jobs (keys first).
 RATIO_COLUMNS = (
@@ -109,8 +108,8 @@ def run_label_top_quintile(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_top_quintile_label(spark: SparkSession, root: str) -> DataFrame:
     """Top-quintile labels from approximate quantiles, for panels too large for exact ones."""
-    rows = ft.winsorize(yearly_rows(spark, root), approx_accuracy=APPROX_ACCURACY)
-    labelled = ft.label_top_quantile(rows, approx_accuracy=APPROX_ACCURACY)
+    rows = ft.winsorize(yearly_rows(spark, root), approximate=True)
+    labelled = ft.label_top_quantile(rows, approximate=True)
     return labelled.select(*LABEL_COLUMNS)
 
 
