@@ -28,19 +28,31 @@ def cut(text: str) -> list[str]:
 class ChunkMemo:
     """Values of text chunks, computed in batches by ``compute`` and remembered.
 
-    It forgets everything when it holds more than ``limit`` chunks, which bounds
-    its memory and never changes a value.
+    All chunks but the first of a text begin with one space and a visible character.
+    They go to ``compute_led``, if it is given, which may treat a list of them as one
+    text. The memo forgets everything when it holds more than ``limit`` chunks, which
+    bounds its memory and never changes a value.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], limit: int = MAX_REMEMBERED):
+    def __init__(
+        self,
+        compute: Callable[[list[str]], Sequence],
+        compute_led: Callable[[list[str]], Sequence] | None = None,
+        limit: int = MAX_REMEMBERED,
+    ):
         self._compute = compute
+        self._compute_led = compute_led or compute
         self._limit = limit
         self._first: dict[str, object] = {}
         self._later: dict[str, object] = {}
 
-    def _learn(self, known: dict[str, object], wanted: set[str], lead: str) -> None:
-        new = [chunk for chunk in wanted if chunk not in known]
-        known.update(zip(new, self._compute([lead + chunk for chunk in new]), strict=True))
+    def _learn_first(self, wanted: set[str]) -> None:
+        new = list(wanted - self._first.keys())
+        self._first.update(zip(new, self._compute(new), strict=True))
+
+    def _learn_later(self, wanted: set[str]) -> None:
+        new = list(wanted - self._later.keys())
+        self._later.update(zip(new, self._compute_led([" " + chunk for chunk in new]), strict=True))
 
     def values(self, texts: list[str]) -> Iterator[list]:
         """For each text the values of its chunks, in order."""
@@ -48,8 +60,8 @@ class ChunkMemo:
             self._first.clear()
             self._later.clear()
         chunks = [cut(text) for text in texts]
-        self._learn(self._first, {own[0] for own in chunks}, "")
-        self._learn(self._later, {word for own in chunks for word in own[1:]}, " ")
+        self._learn_first({own[0] for own in chunks})
+        self._learn_later({word for own in chunks for word in own[1:]})
         later = self._later.__getitem__
         for own in chunks:
             yield [self._first[own[0]], *map(later, own[1:])]

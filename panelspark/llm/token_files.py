@@ -9,6 +9,7 @@ executor leaves no half-written ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from panelspark.llm.chunks import ChunkMemo, text_groups
 from panelspark.llm.range_coder import decode, encode
 
 FRAME_IDS = 4_000_000
+#: So many new chunks are encoded as one text, which spares the library's cost of a call for each.
+JOINED_CHUNKS = 20
 #: The offsets of up to so many frames (about 30 MB) go to every reading task; more are joined by a shuffle.
 SENT_FRAMES = 1_000_000
 
@@ -38,7 +41,23 @@ def _id_memo(tokenizer_path: str) -> ChunkMemo:
             encoded = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
             return [np.array(one.ids, "<u2").tobytes() for one in encoded]
 
-        _memos[tokenizer_path] = ChunkMemo(compute)
+        names = [tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size())]
+        widths = np.array([len(name) for name in names])
+
+        def compute_led(chunks: list[str]) -> list[bytes]:
+            """Encode some chunks at a time as one text, and cut the ids where the chunks' bytes end."""
+            joined = ["".join(chunks[first : first + JOINED_CHUNKS]) for first in range(0, len(chunks), JOINED_CHUNKS)]
+            encoded = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(one.ids for one in encoded), "<u2")
+            ends = np.cumsum([len(chunk.encode()) for chunk in chunks])
+            reached = np.cumsum(widths[ids])
+            cuts = np.searchsorted(reached, ends)
+            if not len(ids) or reached[-1] != ends[-1] or (reached[cuts] != ends).any():
+                return compute(chunks)
+            codes, places = ids.tobytes(), ((cuts + 1) * 2).tolist()
+            return [codes[start:end] for start, end in pairwise([0, *places])]
+
+        _memos[tokenizer_path] = ChunkMemo(compute, compute_led)
     return _memos[tokenizer_path]
 
 
