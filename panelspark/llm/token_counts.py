@@ -22,6 +22,8 @@ from panelspark.llm.chunks import ChunkMemo, text_groups
 
 _NO_RANK = np.iinfo(np.int64).max
 _PLAIN = regex.compile(r"[\x00-\x7FÀ-ɏ]*")
+#: Characters that can be part of a word but do not stand for their own byte.
+_CONTROL = regex.compile(r"[\x00-\x08\x0E-\x1F\x7F]")
 
 
 class MergeTable:
@@ -129,7 +131,7 @@ class TokenCounter:
         """
         if self._split and _PLAIN.fullmatch(text) and "İ" not in text:
             found = self._split.findall(text.lower())
-            if text.isascii():
+            if text.isascii() and not _CONTROL.search(text):
                 return found
             return ["".join(map(self._byte_level.__getitem__, word.encode())) for word in found]
         if self._tokenizer.normalizer:

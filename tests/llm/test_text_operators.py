@@ -30,12 +30,13 @@ def words(seed: int, count: int) -> str:
 
 @pytest.fixture(scope="module")
 def texts() -> dict[int, str | None]:
-    """Nulls, blanks, copies, near copies, a very long text, and odd characters."""
+    """Nulls, blanks, copies, near copies, a very long text, odd and control characters."""
     long = words(1, 120)
     return {
         1: long, 2: long, 3: long + " tail", 4: None, 5: "", 6: " \n\t ", 7: "one", 8: "ONE", 9: "one two",
         10: words(2, 30_000), 11: "é ß <|endoftext|> 日本 ½ x\x0b" + words(3, 60), 12: "a b a b a b a b " * 20,
         13: words(4, 70) + "\n" + words(5, 70), 14: words(4, 70) + "\nx " + words(6, 70), 15: "### " * 90,
+        16: "nul\x00 bell\x07s \x1b[0m \x7f",
     }
 
 
