@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import time
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -57,7 +58,7 @@ def _shouts(text: Text) -> bool:
 
 def _dominated(text: Text) -> bool:
     words = text.data.split()
-    return max(map(words.count, set(words[:: max(1, len(words) // 32)]))) * 4 > len(words)
+    return max(Counter(words).values()) * 4 > len(words)
 
 
 def _few_letters(text: Text) -> bool:

@@ -82,6 +82,14 @@ def test_quality_figures(documents, texts):
     assert {row.doc_id for row in apply_quality_rules(documents).filter("kept").collect()} >= {1, 2, 3, 10, 13}
 
 
+def test_a_dominant_word_is_found_at_any_rhythm(spark):
+    own = words(8, 128).split()
+    own[1::4] = ["sale"] * 32
+    own[2] = "sale"
+    row = apply_quality_rules(spark.createDataFrame([(1, " ".join(own))], "doc_id long, text string")).first()
+    assert row.failed_rule == "one word makes up a quarter of the text"
+
+
 def test_rule_order_does_not_change_verdicts(documents):
     backwards = {r.doc_id: r.kept for r in apply_quality_rules(documents, RULES[::-1]).collect()}
     assert backwards == {r.doc_id: r.kept for r in apply_quality_rules(documents).collect()}
