@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from panelspark.llm.decontamination import find_benchmark_passages
-from panelspark.llm.line_dedup import align, remove_repeated_lines
+from panelspark.llm.line_dedup import align, remove_repeated_lines, repeated_blocks
 from panelspark.llm.main_text import extract_main_text, main_text
 from panelspark.llm.ngram_join import join_similar_documents
 from panelspark.llm.quality_rules import RULES, apply_quality_rules, order_rules
@@ -147,6 +147,32 @@ def test_repeated_blocks_stay_in_the_first_document(documents, texts):
     assert sum(r.n_removed_lines for r in found.values()) == 2
 
 
+def test_blocks_without_rare_lines_are_found(spark):
+    a, b, c, x, y, z = (words(seed, 8) for seed in range(20, 26))
+    rows = {
+        1: [x, a, b, c, y, a, b, c, z], 2: ["other", a, b, c, "end"], 3: ["more", a, b, c, "mid", a, b, c, "last"],
+        4: [words(30, 8), "p q", words(31, 8)], 5: ["r s", words(32, 8)],
+        6: [words(30, 8), words(31, 8), words(32, 8)], 7: [words(30, 8), words(31, 8), words(32, 8)],
+    }
+    df = spark.createDataFrame([(key, "\n".join(own)) for key, own in rows.items()], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in remove_repeated_lines(df).collect()}
+    changed = {2: "other\nend", 3: "more\nmid\nlast", 7: ""}
+    assert found == {key: changed.get(key, "\n".join(own)) for key, own in rows.items()}
+
+
+def test_repeated_blocks_match_all_common_runs():
+    pick = random.Random(5)
+    for _ in range(300):
+        earlier, later = (pick.choices(range(5), k=pick.randint(1, 14)) for _ in range(2))
+        size = [0, 3, 5, 7, 12]
+        held = {tuple(earlier[i:k]) for i in range(len(earlier)) for k in range(i + 1, len(earlier) + 1)}
+        expected = {
+            j for i in range(len(later)) for k in range(i + 1, len(later) + 1)
+            if tuple(later[i:k]) in held and sum(size[line] for line in later[i:k]) >= 15 for j in range(i, k)
+        }
+        assert repeated_blocks(earlier, later, [size[line] for line in later], 15) == sorted(expected)
+
+
 def test_resampling_prefers_texts_like_the_good_ones(spark):
     # Made-up texts: the bad ones use other words.
     rows = [(i, words(i, 80) if i % 4 else " ".join(f"zz{(i * j) % 50}" for j in range(80))) for i in range(400)]
