@@ -22,17 +22,13 @@ from pyspark.sql import functions as F
 from panelspark.llm.text import (
     WHITE_SPACE, alphabet, find_words, hash_windows, hash_words, mix, per_text, slices,
 )
+from panelspark.session import materialize
 
 _LETTERS = alphabet(WHITE_SPACE)
 _STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
-#: Words of abuse that have no place in training text when they are frequent.
-ABUSIVE_WORDS = (
-    "bitch", "clown", "disgusting", "fool", "idiot", "idiots", "imbecile", "loser", "losers", "moron", "morons",
-    "pathetic", "scum", "stupid", "trash", "vermin", "worthless",
-)
-_ABUSE = re.compile(rb"(?<![a-z])(?:" + "|".join(ABUSIVE_WORDS).encode() + rb")(?![a-z])")
+_WORD = re.compile(r"[^\W\d_]+")
 
 
 class Text(NamedTuple):
@@ -65,7 +61,7 @@ def _few_letters(text: Text) -> bool:
     return 5 * sum(any(map(str.isalpha, word)) for word in text.data.decode().split()) < 3 * text.words
 
 
-#: The default rules. A text passes if no rule rejects it.
+#: The rules that need no labels. A text passes if no rule rejects it.
 RULES = (
     Rule("more than a symbol per ten words", lambda text: 10 * text.symbols > text.words),
     Rule("mean word length outside 2 to 12", lambda text: not 2 * text.words <= text.word_chars <= 12 * text.words),
@@ -73,10 +69,48 @@ RULES = (
     Rule("over half of the letters are capitals", _shouts),
     Rule("one word makes up a quarter of the text", _dominated),
     Rule("under three fifths of the words have a letter", _few_letters),
-    Rule("an abusive word in 400", lambda text: 400 * len(_ABUSE.findall(text.data.lower())) > text.words),
 )
 
 
+def abuse_rule(documents: DataFrame, labels: DataFrame) -> Rule:
+    """Reject texts with at least two abusive words, and one in 400 words or more.
+
+    The abusive words are learned, in any language, from the texts that ``labels``
+    (``doc_id``, ``toxic``: 0 or 1) marks: a word is abusive if it is in at least five
+    toxic texts and in a hundredth of them, and ten times as frequent there as in
+    the other labelled texts. So their number does not grow with the table. Words
+    that clean texts use as well do not count. Without toxic texts the rule
+    rejects nothing.
+    """
+    marks = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
+    marked = documents.select("doc_id", "text").join(marks, "doc_id").select("toxic", "text")
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: Counter[tuple[str, int]] = Counter()
+            for toxic, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                counts.update((word, toxic) for word in {"", *_WORD.findall((text or "").lower())})
+            rows = [(word, uses * toxic, uses * (1 - toxic)) for (word, toxic), uses in counts.items()]
+            columns = list(zip(*rows, strict=True)) or [()] * 3
+            arrays = [pa.array(values, kind) for values, kind in zip(columns, (pa.string(), pa.int64(), pa.int64()), strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, ["word", "toxic", "clean"])
+
+    uses = materialize(
+        marked.mapInArrow(words, "word string, toxic long, clean long")
+        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).filter("toxic >= 5 or word = ''")
+    )
+    total = uses.filter("word = ''").first()  # every text counts as having the empty word
+    toxic, clean = (total.toxic, total.clean) if total else (0, 0)
+    often = (F.col("toxic") * 100 >= toxic) & (F.col("toxic") * clean > 10 * toxic * (F.col("clean") + 1))
+    abusive = frozenset(row.word for row in uses.filter("word <> ''").filter(often).select("word").collect())
+
+    def rejects(text: Text) -> bool:
+        found = sum(map(abusive.__contains__, _WORD.findall(text.data.decode().lower())))
+        return found > 1 and 400 * found > text.words
+
+    return Rule("an abusive word in 400", rejects)
+
+
 def _repeated_lines(data: bytes) -> tuple[int, int]:
     """Lines with a word, and how many of them equal an earlier line."""
     lines = [line for line in data.split(b"\n") if line and not line.isspace()]

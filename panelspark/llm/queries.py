@@ -13,7 +13,7 @@ from panelspark.llm.main_text import extract_main_text
 from panelspark.llm.line_dedup import remove_repeated_lines
 from panelspark.llm.mixing import mix_sources
 from panelspark.llm.ngram_join import join_similar_documents
-from panelspark.llm.quality_rules import apply_quality_rules
+from panelspark.llm.quality_rules import RULES, abuse_rule, apply_quality_rules
 from panelspark.llm.resampling import resample_documents
 from panelspark.llm.snapshots import format_chats
 from panelspark.llm.token_counts import count_tokens
@@ -53,7 +53,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality verdict on every document, with the figures it rests on."""
-    return apply_quality_rules(read_table(spark, root, "documents"))
+    documents = read_table(spark, root, "documents")
+    return apply_quality_rules(documents, [*RULES, abuse_rule(documents, read_table(spark, root, "labels"))])
 
 
 def token_digests(documents: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from panelspark.llm.decontamination import find_benchmark_passages
 from panelspark.llm.line_dedup import align, remove_repeated_lines, repeated_blocks
 from panelspark.llm.main_text import extract_main_text, main_text
 from panelspark.llm.ngram_join import join_similar_documents
-from panelspark.llm.quality_rules import RULES, apply_quality_rules, order_rules
+from panelspark.llm.quality_rules import RULES, Text, abuse_rule, apply_quality_rules, order_rules
 from panelspark.llm.resampling import resample_documents
 from panelspark.llm.token_counts import count_tokens
 from panelspark.llm.token_files import read_token_files, write_token_files
@@ -90,6 +90,21 @@ def test_a_dominant_word_is_found_at_any_rhythm(spark):
     assert row.failed_rule == "one word makes up a quarter of the text"
 
 
+def test_abusive_words_are_learned_from_labels(spark):
+    # Made-up texts: "zörg" and "zilp" stand for abuse; clean texts write about "trash" too.
+    def text(seed: int, *more: str) -> str:
+        return " ".join([words(seed, 100), *more])
+
+    rows = [(i, text(i, "Zörg", "zilp", "trash") if i % 4 == 0 else text(i, "trash", "trash")) for i in range(80)]
+    rows += [(100, text(100, "zörg", "ZILP")), (101, text(101, "trash", "trash", "trash")), (102, text(102, "zilp")), (103, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(80)], "doc_id long, toxic int")
+    rule = abuse_rule(docs, labels)
+    failed = {r.doc_id: r.failed_rule for r in apply_quality_rules(docs, [*RULES, rule]).collect()}
+    assert {key for key, name in failed.items() if name == rule.name} == {*range(0, 80, 4), 100}
+    assert not abuse_rule(docs, labels.limit(0)).rejects(Text(b"zilp zilp", 2, 8, 0, 1, 0))
+
+
 def test_rule_order_does_not_change_verdicts(documents):
     backwards = {r.doc_id: r.kept for r in apply_quality_rules(documents, RULES[::-1]).collect()}
     assert backwards == {r.doc_id: r.kept for r in apply_quality_rules(documents).collect()}
