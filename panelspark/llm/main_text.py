@@ -34,13 +34,15 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
 SIDE = frozenset("aside button datalist dialog footer form head menu nav option select".split())
-#: Words in class, id and role names that mark side content.
+#: Words that mark side content if a class, id or role name is one of them, or starts or ends with one.
 SIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie"
     " cookies disqus footer form gdpr legal login menu modal nav navbar navigation newsletter notice notices notification"
     " pager pagination popup promo promotion promoted related replies reply search share sharing sidebar signup social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
+#: First words of names that tell what a page has or lacks, as in "has-sidebar"; they say nothing of the element's content.
+STATES = frozenset("has have hide is no not show with without".split())
 #: Frequent words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be by for from has have he in is it its not of on or that the this to was were which will with you"
@@ -51,6 +53,10 @@ STOP_WORDS = frozenset(
 )
 
 
+#: What marks an element as side content: a name only, or the kind of element.
+NAMED, ELEMENT = 1, 2
+
+
 @dataclass
 class Block:
     """A stretch of text between two block elements."""
@@ -77,29 +83,40 @@ class Block:
         return True if len(self.text) >= 140 or 5 * stop_words >= len(words) else None
 
 
-def _is_side(name: str, attributes: str, article: bool) -> bool:
+def _marks_side(name: str) -> bool:
+    parts = [part for part in re.split(r"[^a-z]+", name) if part]
+    return bool(parts) and parts[0] not in STATES and not SIDE_NAMES.isdisjoint((parts[0], parts[-1]))
+
+
+def _side_mark(name: str, attributes: str, article: bool) -> int:
+    """``ELEMENT``, ``NAMED``, or 0 if the element itself is no side content."""
     if name in SIDE or (name == "header" and not article):
-        return True
+        return ELEMENT
     if name in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
+        return 0
     names = " ".join(one or two or three for one, two, three in _NAMES.findall(attributes)).lower()
-    return not SIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return NAMED if any(map(_marks_side, names.split())) else 0
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, with references decoded and white space run together."""
+    """The blocks of a page in order, with references decoded and white space run together.
+
+    Side content passes its mark on to all that it holds. Only an article or main
+    element in a wrapper with a misleading name is free of it, as long as the page
+    has shown no other article; later ones are comments or related pages.
+    """
     blocks: list[Block] = []
     pieces: list[str] = []
     linked: list[str] = []
     links = 0
-    #: Open elements: name, whether side content, whether inside the article.
-    path: list[tuple[str, bool, bool]] = [("", False, False)]
+    #: Open elements: name, what marks them as side content, whether inside the article.
+    path: list[tuple[str, int, bool]] = [("", 0, False)]
 
     def close() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
             own = len(" ".join(html.unescape("".join(linked)).split()))
-            blocks.append(Block(text, own, path[-1][1], path[-1][2]))
+            blocks.append(Block(text, own, path[-1][1] > 0, path[-1][2]))
         pieces.clear()
         linked.clear()
 
@@ -119,9 +136,9 @@ def text_blocks(page: str) -> list[Block]:
         elif name == "a":
             links = 0 if ends else 1
         if name in INLINE:
-            if not ends and name not in EMPTY and tag[4] and _is_side(name, tag[4], path[-1][2]):
+            if not ends and name not in EMPTY and tag[4] and (mark := _side_mark(name, tag[4], path[-1][2])):
                 close()
-                path.append((name, True, path[-1][2]))
+                path.append((name, max(mark, path[-1][1]), path[-1][2]))
             elif ends and path[-1][0] == name:
                 close()
                 path.pop()
@@ -134,7 +151,10 @@ def text_blocks(page: str) -> list[Block]:
             continue
         if not ends:
             _, side, article = path[-1]
-            path.append((name, side or _is_side(name, tag[4], article), article or name in ("article", "main")))
+            opens = name in ("article", "main")
+            if opens and side == NAMED and not any(block.article and not block.side for block in blocks):
+                side = 0
+            path.append((name, max(side, _side_mark(name, tag[4], article)), article or opens))
         elif any(own == name for own, _, _ in path[1:]):
             while path.pop()[0] != name:
                 pass

@@ -210,6 +210,16 @@ def test_main_text_leaves_side_content_out(spark):
     assert [(r.page_id, r.n_chars) for r in found][:3] == [(1, len(main_text(page))), (2, 0), (3, 0)] and len(found) == 5
 
 
+@pytest.mark.parametrize("name", ["site has-sidebar", "no-comments", "elementor-widget-text-editor", "sidebar-right"])
+def test_names_of_wrappers_do_not_hide_the_article(name):
+    side = "<div class='site-footer'>Imprint</div><div class=comments><article>Nice one</article></div>"
+    assert main_text(f"<div class='{name}'><article><p>The text.</article>{side}</div>") == "The text."
+    if name != "sidebar-right":
+        text = " ".join(["This is the text of the page."] * 6)
+        assert main_text(f"<div class='{name}'><p>{text}</div><div class='comment-list'>Nice one</div>") == text
+    assert main_text(f"<aside class='{name}'><article>Other pages</article></aside>") == ""
+
+
 def test_empty_tables(spark, documents):
     nothing = documents.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
