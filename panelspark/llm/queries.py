@@ -12,10 +12,13 @@ from panelspark.llm.decontamination import find_benchmark_passages
 from panelspark.llm.main_text import extract_main_text
 from panelspark.llm.line_dedup import remove_repeated_lines
 from panelspark.llm.mixing import mix_sources
+from panelspark.llm.nearest_vectors import find_nearest
 from panelspark.llm.ngram_join import join_similar_documents
 from panelspark.llm.quality_rules import RULES, abuse_rule, apply_quality_rules
 from panelspark.llm.resampling import resample_documents
 from panelspark.llm.snapshots import format_chats
+from panelspark.llm.source_audit import audit_sources
+from panelspark.llm.target_sample import sample_towards
 from panelspark.llm.token_counts import count_tokens
 from panelspark.llm.token_files import read_token_files, write_token_files
 from panelspark.session import table_path
@@ -102,3 +105,19 @@ def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(read_table(spark, root, "pages"))
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return find_nearest(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of those drawn into the sample."""
+    return sample_towards(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the terms that mark each of them."""
+    return audit_sources(read_table(spark, root, "documents"))
