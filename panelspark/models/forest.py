@@ -1,42 +1,70 @@
-"""Walk-forward backtests of a class-balanced MLlib random forest.
-
-For every test year, each point of the grid (number of trees, depth, leaf
-size) is fitted on the expanding year folds of the earlier years and scored
-by mean log-likelihood on the validation year; the best point is refitted on
-all earlier years and scores the test year. Fits are independent MLlib jobs
-submitted from a thread pool, so a cluster runs many of them at once, and
-each fit's validation probabilities are written to the shared folder, from
-where the out-of-fold scores and the tuned F1 threshold are read back without
-fitting again.
+"""Walk-forward backtests of a class-balanced random forest over a full grid of its settings.
+
+A forest grown to the largest depth holds the forests of all smaller settings: a
+smaller depth or a larger smallest node only stops each tree earlier, and fewer
+trees are the first ones of many. So one MLlib forest is grown per training period
+and leaf size, and one walk of each row through its trees gives the probabilities
+of every other setting. Training periods end with a year and are shared by the
+folds and refits of all test years. The fits are independent Spark jobs submitted
+from a thread pool; validation probabilities are written to the shared folder.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import product
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.models.backtest import BACKTEST_FEATURES, DEFAULT_CUT, LABEL
+from panelspark.models.backtest import BACKTEST_FEATURES, DEFAULT_CUT, LABEL, best_candidates
 from panelspark.models.splits import distinct_periods, expanding_folds
 from panelspark.operators.metrics import neg_log_loss
 from panelspark.session import materialize, table_path
 
-# Grid of the forest backtest, in grid order: trees, then depth, then leaf size.
-TREES = (300, 400, 800)
-DEPTHS = (4, 6, 10)
-LEAF_SIZES = (1, 5, 10, 20)
-FOREST_GRID = tuple(
-    {"num_trees": t, "max_depth": d, "min_leaf": leaf} for t in TREES for d in DEPTHS for leaf in LEAF_SIZES
-)
 SEED = 1
 MAX_PARALLEL_FITS = 32
+SCORED_ROWS = 256
+SETTINGS = ("max_depth", "min_leaf", "min_split", "n_trees")
+
+
+class ForestGrid(NamedTuple):
+    """Values of each setting; the points are their combinations, the last setting changing fastest.
+
+    ``min_leaf`` is the fewest rows in a leaf, ``min_split`` the fewest in a node that is split.
+    """
+
+    max_depth: tuple[int, ...] = (4, 6, 10)
+    min_leaf: tuple[int, ...] = (1, 5, 10, 20)
+    min_split: tuple[int, ...] = (2, 10, 30)
+    n_trees: tuple[int, ...] = (300, 400, 800)
+
+    def points(self) -> pd.DataFrame:
+        """All grid points in order, as ``candidate_id`` and one column per setting."""
+        points = pd.DataFrame(list(product(*self)), columns=list(SETTINGS))
+        return points.rename_axis("candidate_id").reset_index()
+
+
+class Forest(NamedTuple):
+    """All trees of a forest as flat arrays over their nodes; ``left`` and ``right`` are -1 at leaves."""
+
+    roots: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    rows: np.ndarray
+    positive: np.ndarray
+    gain: np.ndarray
 
 
 def with_balanced_weights(rows: DataFrame, label: str = LABEL, weight: str = "weight") -> DataFrame:
@@ -51,137 +79,155 @@ def with_balanced_weights(rows: DataFrame, label: str = LABEL, weight: str = "we
     return rows.withColumn(weight, F.when(F.col(label) == 1, w1).otherwise(w0))
 
 
-def _assembled(rows: DataFrame, features) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-
+def fit_forest(train: DataFrame, n_trees: int, max_depth: int, min_leaf: int, features=BACKTEST_FEATURES,
+               label: str = LABEL, seed: int = SEED) -> Forest:
+    """Grow a class-balanced forest on ``train`` (weights computed on it).
 
-def fit_forest(train: DataFrame, params: dict, features=BACKTEST_FEATURES, label: str = LABEL,
-               seed: int = SEED) -> RandomForestClassificationModel:
-    """A class-balanced forest on ``train`` (weights computed on it)."""
-    weighted = with_balanced_weights(train, label)
-    forest = RandomForestClassifier(
+    Its nodes come to the driver: at most ``n_trees * 2 ** (max_depth + 1)``, however many rows there are.
+    """
+    rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(with_balanced_weights(train, label))
+    model = RandomForestClassifier(
         featuresCol="features",
         labelCol="_label",
         weightCol="weight",
-        numTrees=params["num_trees"],
-        maxDepth=params["max_depth"],
-        minInstancesPerNode=params["min_leaf"],
+        numTrees=n_trees,
+        maxDepth=max_depth,
+        minInstancesPerNode=min_leaf,
         featureSubsetStrategy="1",
         seed=seed,
-    )
-    return forest.fit(_assembled(weighted, features).withColumn("_label", F.col(label).cast("double")))
-
-
-def forest_scores(model: RandomForestClassificationModel, rows: DataFrame, features=BACKTEST_FEATURES,
-                  out: str = "prob_1") -> DataFrame:
-    """``rows`` with the forest's positive-class probability."""
-    scored = model.transform(_assembled(rows, features))
-    return scored.withColumn(out, vector_to_array("probability")[1]).drop(
-        "features", "rawPrediction", "probability", "prediction"
-    )
+    ).fit(rows.withColumn("_label", F.col(label).cast("double")))
+    folder = table_path(train.sparkSession, f"forest-{uuid.uuid4().hex}")
+    model.write().save(folder)
+    return _read_forest(train.sparkSession.read.parquet(f"{folder}/data"))
+
+
+def _read_forest(saved: DataFrame) -> Forest:
+    """The nodes of a saved MLlib forest, with links between places in the arrays."""
+    node, stats = "nodeData", F.col("nodeData.impurityStats")
+    weight = F.aggregate(stats, F.lit(0.0), lambda total, own: total + own)
+    nodes = saved.select(
+        F.col("treeID").alias("tree"), f"{node}.id", f"{node}.leftChild", f"{node}.rightChild",
+        F.col(f"{node}.split.featureIndex").alias("feature"),
+        F.get(f"{node}.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"),
+        F.col(f"{node}.rawCount").alias("rows"), (stats[1] / weight).alias("positive"), (F.col(f"{node}.gain") * weight).alias("gain"),
+    ).toPandas().sort_values(["tree", "id"])
+    roots = np.flatnonzero(nodes["id"] == 0)
+    first = np.repeat(roots, np.diff([*roots, len(nodes)]))
+    left, right = (np.where(nodes[side] < 0, -1, first + nodes[side]) for side in ("leftChild", "rightChild"))
+    return Forest(roots, left, right, *(nodes[name].to_numpy() for name in ("feature", "threshold", "rows", "positive", "gain")))
+
+
+def forest_probabilities(forest: Forest, points: np.ndarray, grid: pd.DataFrame) -> np.ndarray:
+    """Positive probability of each row of ``points`` at each row of ``grid`` (max_depth, min_split, n_trees).
+
+    A tree stops at its leaves, at the largest depth and at nodes with fewer rows than a split needs.
+    """
+    stops = {key: np.full((len(points), len(forest.roots)), np.nan) for key in set(zip(grid["max_depth"], grid["min_split"]))}
+    every = np.arange(len(points))[:, None]
+    at = np.broadcast_to(forest.roots, (len(points), len(forest.roots)))
+    for level in range(grid["max_depth"].max() + 1):
+        leaf, rows, positive = forest.left[at] < 0, forest.rows[at], forest.positive[at]
+        for (max_depth, min_split), found in stops.items():
+            stop = np.isnan(found) & (leaf | (rows < min_split) | (level == max_depth))
+            found[stop] = positive[stop]
+        goes_left = points[every, np.maximum(forest.feature[at], 0)] <= forest.threshold[at]
+        at = np.where(leaf, at, np.where(goes_left, forest.left[at], forest.right[at]))
+    columns = [stops[depth, split][:, :trees].mean(1) for depth, split, trees in zip(grid["max_depth"], grid["min_split"], grid["n_trees"])]
+    return np.stack(columns, axis=1)
+
+
+def forest_importances(forest: Forest, n_features: int, max_depth: int, min_split: int) -> np.ndarray:
+    """Each feature's share of the impurity that the splits remove, averaged over the trees."""
+    gains = np.zeros((len(forest.roots), n_features))
+    tree, nodes = np.arange(len(forest.roots)), forest.roots
+    for _ in range(max_depth):
+        split = (forest.left[nodes] >= 0) & (forest.rows[nodes] >= min_split)
+        tree, nodes = tree[split], nodes[split]
+        np.add.at(gains, (tree, forest.feature[nodes]), forest.gain[nodes])
+        tree, nodes = np.tile(tree, 2), np.concatenate([forest.left[nodes], forest.right[nodes]])
+    totals = gains.sum(1, keepdims=True)
+    shares = np.divide(gains, totals, out=np.zeros_like(gains), where=totals > 0).sum(0)
+    return shares / shares.sum() if shares.any() else shares
+
+
+def score_grid(forest: Forest, rows: DataFrame, grid: pd.DataFrame, features=BACKTEST_FEATURES, label: str = LABEL) -> DataFrame:
+    """ticker, year, company_name, actual and ``probs``, the positive probability at each row of ``grid``."""
+    kept = ["ticker", "year", "company_name", "actual"]
+    inputs = rows.select("ticker", "year", "company_name", F.col(label).cast("int").alias("actual"), *[F.col(name).cast("double") for name in features])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, SCORED_ROWS):
+                part = batch.slice(first, SCORED_ROWS)
+                points = np.stack([part.column(name).to_numpy(zero_copy_only=False) for name in features], axis=1)
+                found = forest_probabilities(forest, points, grid)
+                yield pa.RecordBatch.from_pydict({**{name: part.column(name) for name in kept}, "probs": list(found)})
+
+    types = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in inputs.select(*kept).schema)
+    return inputs.mapInArrow(score, f"{types}, probs array<double>")
 
 
 @dataclass
 class ForestBacktest:
     predictions: DataFrame
-    """ticker, year, company_name, prob_1, prediction, actual, num_trees, max_depth, min_leaf."""
+    """ticker, year, company_name, prob_1, prediction, actual and the chosen settings."""
     cv: pd.DataFrame
-    """Per (key, candidate): parameters, mean_train_score, mean_valid_score."""
+    """Per test year (key) and candidate: settings, mean_train_score, mean_valid_score."""
     best: pd.DataFrame
-    """Per test year (key): the chosen candidate and its scores."""
-    valid_scores: DataFrame
-    """Validation rows of every search fit: key, fold, candidate_id, ticker, year, prob_1, actual."""
+    """Per test year (key): the chosen candidate, its settings and scores."""
+    validated: DataFrame
+    """Validation rows of the chosen candidates: test_year, fold, ticker, year, prob_1, actual."""
 
     def out_of_fold(self) -> DataFrame:
-        spark = self.predictions.sparkSession
-        chosen = spark.createDataFrame(self.best[["key", "candidate_id"]].astype("int32"))
-        oof = self.valid_scores.join(F.broadcast(chosen), ["key", "candidate_id"])
-        return oof.select(F.col("key").alias("test_year"), "ticker", "year", "fold", "prob_1", "actual")
+        return self.validated
 
 
-def _fold_rows(panel: DataFrame, first: int, last: int, valid: int) -> DataFrame:
-    y = F.col("year")
-    rows = panel.where(y.between(first, last) | (y == valid))
-    return materialize(rows.withColumn("role", F.when(y <= last, "train").otherwise("valid")))
+def _fit_period(panel: DataFrame, year: int, min_leaf: int, grid: ForestGrid, features, label: str, folder: str) -> pd.DataFrame:
+    """Train on the years before ``year``, write that year's probabilities, and return the scores of both parts."""
+    points = grid.points().query("min_leaf == @min_leaf").reset_index(drop=True)
+    forest = fit_forest(panel.where(F.col("year") < year), max(grid.n_trees), max(grid.max_depth), min_leaf, features, label)
+    score_grid(forest, panel.where(F.col("year") == year), points, features, label).write.parquet(f"{folder}/min_leaf={min_leaf}/valid_year={year}")
+    scored = score_grid(forest, panel.where(F.col("year") <= year), points, features, label)
+    role = F.when(F.col("year") < year, "train").otherwise("valid").alias("role")
+    losses = neg_log_loss(scored.select(role, "actual", F.posexplode("probs").alias("place", "prob_1")), by=["role", "place"]).toPandas()
+    wide = losses.pivot(index="place", columns="role", values="neg_log_loss").reindex(columns=["train", "valid"])
+    return points[["candidate_id"]].join(wide).assign(valid_year=year)
 
 
-def forest_grid_search(panel: DataFrame, training_sets: dict[int, int], grid=FOREST_GRID,
-                       features=BACKTEST_FEATURES, label: str = LABEL, n_splits: int = 5,
-                       parallelism: int | None = None) -> tuple[pd.DataFrame, DataFrame]:
-    """Score every grid point on expanding year folds of each training set.
+def walk_forward_forest(panel: DataFrame, cut: int = DEFAULT_CUT, grid: ForestGrid = ForestGrid(),
+                        features=BACKTEST_FEATURES, label: str = LABEL, n_splits: int = 5,
+                        parallelism: int | None = None) -> ForestBacktest:
+    """Tune on earlier years, then score each test year after ``cut`` with a forest of all earlier years.
 
-    ``training_sets`` maps a key (the test year) to the first year excluded
-    from it. Returns the per-candidate mean scores and the validation rows.
+    A candidate's score is the mean log-likelihood over the folds' validation years; the
+    first in grid order wins ties. Training sets with a single class raise an error.
     """
     spark = panel.sparkSession
-    years = distinct_periods(panel)
-    scores_root = table_path(spark, f"forest_search_{uuid.uuid4().hex}")
-    jobs = []
-    for key, stop in sorted(training_sets.items()):
-        for f in expanding_folds([y for y in years if y < stop], n_splits):
-            rows = _fold_rows(panel, f.train_first, f.train_last, f.valid_year)
-            for cand, params in enumerate(grid):
-                jobs.append((key, f.fold, cand, params, rows))
-
-    def run(job):
-        key, fold, cand, params, rows = job
-        model = fit_forest(rows.where(F.col("role") == "train"), params, features, label)
-        scored = forest_scores(model, rows, features)
-        loss = {r["role"]: r["neg_log_loss"] for r in neg_log_loss(scored, label, "prob_1", by=["role"]).collect()}
-        scored.where(F.col("role") == "valid").select(
-            "ticker", "year", "prob_1", F.col(label).cast("int").alias("actual")
-        ).write.mode("overwrite").parquet(f"{scores_root}/key={key}/fold={fold}/candidate_id={cand}")
-        return {"key": key, "fold": fold, "candidate_id": cand, **params,
-                "train": loss.get("train"), "valid": loss.get("valid")}
-
-    workers = parallelism or min(MAX_PARALLEL_FITS, spark.sparkContext.defaultParallelism)
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        results = pd.DataFrame(list(pool.map(run, jobs)))
-    cv = (
-        results.groupby(["key", "candidate_id", "num_trees", "max_depth", "min_leaf"], as_index=False)
-        .agg(mean_train_score=("train", "mean"), mean_valid_score=("valid", "mean"))
-        .sort_values(["key", "candidate_id"])
-        .reset_index(drop=True)
-    )
-    valid_scores = spark.read.parquet(scores_root).select(
-        F.col("key").cast("int"), F.col("fold").cast("int"), F.col("candidate_id").cast("int"),
-        "ticker", "year", "prob_1", "actual",
-    )
-    return cv, valid_scores
-
-
-def best_forest_candidates(cv: pd.DataFrame) -> pd.DataFrame:
-    """Per key, the candidate with the highest mean validation score; the first in grid order on ties."""
-    usable = cv.dropna(subset=["mean_valid_score"])
-    ordered = usable.sort_values(["key", "mean_valid_score", "candidate_id"], ascending=[True, False, True])
-    return ordered.groupby("key", as_index=False).head(1).reset_index(drop=True)
-
-
-def walk_forward_forest(panel: DataFrame, cut: int = DEFAULT_CUT, grid=FOREST_GRID,
-                        features=BACKTEST_FEATURES, label: str = LABEL,
-                        parallelism: int | None = None) -> ForestBacktest:
-    """Tune on earlier years, refit and score each test year after ``cut``."""
     panel = materialize(panel)
     years = distinct_periods(panel)
     test_years = [y for y in years if y > cut]
     if not test_years:
         raise ValueError(f"no test year after {cut}")
-    cv, valid_scores = forest_grid_search(
-        panel, {y: y for y in test_years}, grid, features, label, parallelism=parallelism
+    folds = pd.DataFrame(
+        [(key, f.fold, f.valid_year) for key in test_years for f in expanding_folds([y for y in years if y < key], n_splits)],
+        columns=["key", "fold", "valid_year"],
+    )
+    folder = table_path(spark, f"forest-search-{uuid.uuid4().hex}")
+    jobs = list(product(sorted({*folds["valid_year"], *test_years}), grid.min_leaf))
+    workers = parallelism or min(MAX_PARALLEL_FITS, spark.sparkContext.defaultParallelism)
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        losses = pd.concat(pool.map(lambda job: _fit_period(panel, *job, grid, features, label, folder), jobs))
+    scores = folds.merge(losses, on="valid_year").groupby(["key", "candidate_id"], as_index=False)
+    cv = scores.agg(mean_train_score=("train", "mean"), mean_valid_score=("valid", "mean")).merge(grid.points(), on="candidate_id")
+    best = best_candidates(cv)
+
+    place = grid.points().groupby("min_leaf").cumcount().rename("place").rename_axis("candidate_id").reset_index()
+    used = pd.concat([folds, pd.DataFrame({"key": test_years, "fold": 0, "valid_year": test_years})])
+    used = used.merge(best, on="key").merge(place, on="candidate_id")[["key", "fold", "valid_year", "place", *SETTINGS]]
+    chosen = F.broadcast(spark.createDataFrame(used.astype("int32")))
+    scored = spark.read.parquet(folder).join(chosen, ["valid_year", "min_leaf"]).withColumn("prob_1", F.get("probs", "place"))
+    predictions = scored.where("fold = 0").select(
+        "ticker", "year", "company_name", "prob_1", (F.col("prob_1") > 0.5).cast("int").alias("prediction"), "actual", *SETTINGS
     )
-    best = best_forest_candidates(cv)
-    parts = []
-    for r in best.itertuples():
-        params = {"num_trees": int(r.num_trees), "max_depth": int(r.max_depth), "min_leaf": int(r.min_leaf)}
-        model = fit_forest(panel.where(F.col("year") < r.key), params, features, label)
-        scored = forest_scores(model, panel.where(F.col("year") == r.key), features)
-        parts.append(scored.select(
-            "ticker", "year", "company_name", "prob_1",
-            (F.col("prob_1") > 0.5).cast("int").alias("prediction"),
-            F.col(label).cast("int").alias("actual"),
-            *[F.lit(v).cast("int").alias(k) for k, v in params.items()],
-        ))
-    predictions = parts[0]
-    for part in parts[1:]:
-        predictions = predictions.unionByName(part)
-    return ForestBacktest(materialize(predictions), cv, best, valid_scores)
+    validated = scored.where("fold > 0").select(F.col("key").alias("test_year"), "ticker", "year", "fold", "prob_1", "actual")
+    return ForestBacktest(predictions, cv, best, validated)

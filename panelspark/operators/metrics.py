@@ -1,6 +1,7 @@
 """Evaluation of binary scores: log loss, confusion counts, ROC and precision-recall curves.
 
-Every metric takes an optional ``by`` list and returns one result per group.
+Every metric takes an optional ``by`` list and returns one result per group. Those with
+``pooled`` also return the result over all values of that column, from the same pass.
 Curves need running totals over scores in descending order. Instead of one
 window over all rows (which would run in a single task), ``cumulative_counts``
 first reduces rows to one per distinct score, range-partitions those by score,
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from panelspark.session import materialize
 
@@ -23,7 +25,13 @@ def _by(by) -> list[str]:
     return list(by or [])
 
 
-def neg_log_loss(df: DataFrame, label: str = "actual", score: str = "prob_1", by=None) -> DataFrame:
+def _grouped(df: DataFrame, by, pooled: str | None) -> GroupedData:
+    """Rows grouped ``by`` columns; with ``pooled``, by that column as well and over all its values (null) at once."""
+    by = _by(by)
+    return df.groupingSets([[*by, pooled], by], *by, pooled) if pooled else df.groupBy(*by)
+
+
+def neg_log_loss(df: DataFrame, label: str = "actual", score: str = "prob_1", by=None, pooled: str | None = None) -> DataFrame:
     """Mean of ``y ln p + (1 - y) ln(1 - p)`` with ``p`` clipped to ``[eps, 1 - eps]``.
 
     Rows with a null score or label are skipped; ``n`` counts the rows used.
@@ -32,7 +40,7 @@ def neg_log_loss(df: DataFrame, label: str = "actual", score: str = "prob_1", by
     p = F.least(F.greatest(F.col(score).cast("double"), F.lit(EPS)), F.lit(1 - EPS))
     y = F.col(label).cast("double")
     ll = y * F.log(p) + (1 - y) * F.log(1 - p)
-    return rows.groupBy(*_by(by)).agg(
+    return _grouped(rows, by, pooled).agg(
         F.count(F.lit(1)).alias("n"), F.avg(ll).alias("neg_log_loss")
     )
 
@@ -69,10 +77,10 @@ def _zero_div(num: Column, den: Column) -> Column:
 
 
 def precision_recall_f1(df: DataFrame, label: str = "actual", prediction: str = "prediction",
-                        by=None) -> DataFrame:
+                        by=None, pooled: str | None = None) -> DataFrame:
     """Positive-class precision, recall and F1; any 0/0 counts as 0."""
     y, p = F.col(label), F.col(prediction)
-    counts = df.groupBy(*_by(by)).agg(
+    counts = _grouped(df, by, pooled).agg(
         F.count_if((y == 1) & (p == 1)).alias("tp"),
         F.count_if((y == 0) & (p == 1)).alias("fp"),
         F.count_if((y == 1) & (p == 0)).alias("fn"),

@@ -183,26 +183,18 @@ def run_tuned_threshold_backtest(spark: SparkSession, root: str) -> DataFrame:
     return tuned_threshold_predictions(logistic_backtest(spark, root))
 
 
-def fit_random_forest(train: DataFrame, params: dict | None = None, features=bt.BACKTEST_FEATURES,
-                      label: str = bt.LABEL) -> pd.DataFrame:
+def fit_random_forest(train: DataFrame, n_trees: int = 300, max_depth: int = 4, min_leaf: int = 1, min_split: int = 2,
+                      features=bt.BACKTEST_FEATURES, label: str = bt.LABEL) -> pd.DataFrame:
     """A balanced forest at one grid point (the first by default): its feature importances."""
-    params = dict(params or fr.FOREST_GRID[0])
-    model = fr.fit_forest(train, params, features, label)
-    importances = model.featureImportances.toArray()
-    return pd.DataFrame({
-        "term": list(features),
-        "importance": [float(v) for v in importances],
-        "num_trees": model.getNumTrees,
-        "max_depth": params["max_depth"],
-        "min_leaf": params["min_leaf"],
-    })
+    forest = fr.fit_forest(train, n_trees, max_depth, min_leaf, features, label)
+    importances = fr.forest_importances(forest, len(features), max_depth, min_split)
+    settings = {"n_trees": n_trees, "max_depth": max_depth, "min_leaf": min_leaf, "min_split": min_split}
+    return pd.DataFrame({"term": list(features), "importance": importances, **settings})
 
 
 def run_fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
     pdf = fit_random_forest(training_rows(spark, root))
-    return spark.createDataFrame(
-        pdf, "term string, importance double, num_trees int, max_depth int, min_leaf int"
-    )
+    return spark.createDataFrame(pdf, "term string, importance double, n_trees int, max_depth int, min_leaf int, min_split int")
 
 
 def forest_backtest(spark: SparkSession, root: str) -> fr.ForestBacktest:
@@ -217,6 +209,24 @@ def run_tuned_threshold_forest_backtest(spark: SparkSession, root: str) -> DataF
     return tuned_threshold_predictions(forest_backtest(spark, root))
 
 
+def forest_tuning_summary(best: pd.DataFrame) -> pd.DataFrame:
+    """Per test year the chosen settings with their scores, then each setting's mean over the years (test_year null)."""
+    per_year = best.rename(columns={"key": "test_year"})[["test_year", *fr.SETTINGS, "mean_train_score", "mean_valid_score"]]
+    overall = per_year[list(fr.SETTINGS)].mean().to_frame().T
+    return pd.concat([per_year, overall], ignore_index=True)
+
+
+def run_forest_tuning_summary(spark: SparkSession, root: str) -> DataFrame:
+    summary = forest_tuning_summary(forest_backtest(spark, root).best)
+    rows = [[None if pd.isna(v) else float(v) for v in row] for row in summary.itertuples(index=False)]
+    frame = spark.createDataFrame(rows, ", ".join(f"{name} double" for name in summary.columns))
+    return frame.withColumn("test_year", F.col("test_year").cast("int"))
+
+
+def run_forest_out_of_fold_scores(spark: SparkSession, root: str) -> DataFrame:
+    return forest_backtest(spark, root).out_of_fold()
+
+
 def pooled_and_by_year(metric, df: DataFrame, **kw) -> DataFrame:
     """A metric per year plus pooled over all years (year null)."""
     by_year = metric(df, by=["year"], **kw)
@@ -230,12 +240,12 @@ def run_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def run_precision_recall_f1(spark: SparkSession, root: str) -> DataFrame:
     df = run_tuned_threshold_backtest(spark, root)
-    out = pooled_and_by_year(mt.precision_recall_f1, df)
+    out = mt.precision_recall_f1(df, pooled="year")
     return out.select("year", "tp", "fp", "fn", "precision", "recall", "f1")
 
 
 def run_neg_log_loss(spark: SparkSession, root: str) -> DataFrame:
-    out = pooled_and_by_year(mt.neg_log_loss, run_walk_forward_logistic_backtest(spark, root))
+    out = mt.neg_log_loss(run_walk_forward_logistic_backtest(spark, root), pooled="year")
     return out.select("year", "n", "neg_log_loss")
 
 

@@ -16,7 +16,7 @@ from panelspark.functions import fiscal_year, pad_identifier
 from panelspark.operators import facts as fx
 from panelspark.operators import universe as uv
 from panelspark.operators.profile import null_profile
-from panelspark.session import materialize, table_path
+from panelspark.session import materialize, publish
 from panelspark.sources.directory import pad_cik, read_ticker_directory
 from panelspark.sources.facts import LONG_FACT_COLUMNS, flatten_fact_series
 from panelspark.sources.profiles import read_company_profiles
@@ -87,9 +87,7 @@ def run_industry_codes_present(spark: SparkSession, root: str) -> DataFrame:
 
 def build_company_roster(spark: SparkSession, root: str) -> DataFrame:
     """Write the roster of watched companies in industry 3674, replacing any earlier one."""
-    path = table_path(spark, "company_roster")
-    roster_frame(Tables(spark, root)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*ROSTER_COLUMNS)
+    return publish(roster_frame(Tables(spark, root)), "company_roster").select(*ROSTER_COLUMNS)
 
 
 def run_roster_key_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -238,9 +236,7 @@ def build_annual_panel(spark: SparkSession, root: str) -> DataFrame:
     imputed = fx.impute_intangibles(yearly)
     panel = fx.dedup_firm_period(fx.complete_metric_rows(imputed))
 
-    path = table_path(spark, "annual_panel")
-    panel.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path).select(*fx.ANNUAL_PANEL_COLUMNS)
+    written = publish(panel, "annual_panel").select(*fx.ANNUAL_PANEL_COLUMNS)
 
     reports = {
         "annual_panel_companies_without_revenue": fx.companies_without_revenue(roster, fallback),
@@ -248,5 +244,5 @@ def build_annual_panel(spark: SparkSession, root: str) -> DataFrame:
         "annual_panel_zero_revenue": zero_revenue_count(written),
     }
     for name, report in reports.items():
-        report.write.mode("overwrite").parquet(table_path(spark, name))
+        publish(report, name)
     return written

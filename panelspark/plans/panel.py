@@ -8,13 +8,15 @@ audit reports. The other ``run_*`` functions expose each step and report.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.operators import features as ft
 from panelspark.operators import profile as pr
 from panelspark.plans.filings import annual_panel_frame, build_annual_panel, roster_frame
-from panelspark.session import materialize, table_path
+from panelspark.session import materialize, publish, table_path
 from panelspark.sources.csv import read_csv_table, write_csv_table
 from panelspark.sources.tables import Tables
 
@@ -205,9 +207,7 @@ def build_labelled_panel(spark: SparkSession, root: str) -> DataFrame:
     labelled = ft.label_top_quantile(winsorized)
     panel = ft.next_period_targets(labelled).select(*ft.LABELLED_PANEL_COLUMNS)
 
-    path = table_path(spark, "labelled_panel")
-    panel.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
+    written = publish(panel, "labelled_panel")
 
     reports = {
         "labelled_panel_duplicate_firm_years": yearly.groupBy("ticker", "year")
@@ -220,7 +220,7 @@ def build_labelled_panel(spark: SparkSession, root: str) -> DataFrame:
         "labelled_panel_attrition": pr.attrition_audit(labelled, written),
     }
     for name, report in reports.items():
-        report.write.mode("overwrite").parquet(table_path(spark, name))
+        publish(report, name)
     return written
 
 
@@ -232,7 +232,7 @@ def export_panel_csv(spark: SparkSession, panel: DataFrame, path: str) -> DataFr
 
 def run_export_panel_csv(spark: SparkSession, root: str) -> DataFrame:
     panel = labelled_panel_frame(spark, root)
-    back = export_panel_csv(spark, panel, table_path(spark, "labelled_panel_csv"))
+    back = export_panel_csv(spark, panel, table_path(spark, f"labelled_panel_csv/{uuid.uuid4().hex}"))
     return back.select(
         "ticker", "year", "cik", "company_name", "ebit_margin_w", "is_overperformer", "target_next_year"
     )

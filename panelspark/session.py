@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(
@@ -61,6 +64,25 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/panelspark-tables/{name}"
 
 
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table ``name`` and return the written rows.
+
+    Every version has a folder of its own, so results of earlier runs stay readable.
+    """
+    spark = df.sparkSession
+    path = table_path(spark, f"{name}/{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    entry = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("published_at"))
+    entry.write.mode("append").parquet(table_path(spark, f"{name}-versions"))
+    return spark.read.parquet(path)
+
+
+def read_published(spark: SparkSession, name: str) -> DataFrame:
+    """The newest version of the table ``name``."""
+    versions = spark.read.parquet(table_path(spark, f"{name}-versions"))
+    return spark.read.parquet(versions.agg(F.max_by("path", "published_at")).first()[0])
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
 

@@ -32,8 +32,8 @@ EMPTY_TEXT = "\x00\x01empty\x01\x00"
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headered CSV files, replacing earlier output."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    """Write ``df`` as a new folder of headered CSV files; a folder that exists is an error."""
+    df.write.options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

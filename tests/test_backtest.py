@@ -7,8 +7,11 @@ import pandas as pd
 import pytest
 
 from panelspark.models import backtest as bt
+from panelspark.models import forest as fr
 from panelspark.models.splits import expanding_folds
-from panelspark.plans.backtest import best_candidate, fit_logistic_l2
+from panelspark.plans.backtest import best_candidate, fit_logistic_l2, forest_tuning_summary, tuned_threshold_predictions
+from panelspark.plans.comparison import compare_predictions
+from panelspark.session import read_published
 
 FEATURES = list(bt.BACKTEST_FEATURES)
 
@@ -119,34 +122,105 @@ def test_test_year_labels_do_not_change_its_predictions(spark):
     np.testing.assert_allclose(a, b, atol=1e-12)
 
 
-def test_forest_backtest_scores_each_test_row_once(spark):
-    from panelspark.models import forest as fr
-    from panelspark.plans.backtest import tuned_threshold_predictions
-
+@pytest.fixture(scope="module")
+def forest_result(spark):
     pdf = synthetic_panel(years=range(2014, 2024), firms=16)
-    panel = spark.createDataFrame(pdf)
-    # a two-point grid keeps the test quick; the registered job searches all 36 points
-    grid = (fr.FOREST_GRID[0], {"num_trees": 20, "max_depth": 3, "min_leaf": 5})
-    result = fr.walk_forward_forest(panel, cut=2021, grid=grid, parallelism=4)
+    # a small grid keeps the test quick; the default one has 108 points
+    grid = fr.ForestGrid(max_depth=(2, 4), min_leaf=(1, 5), min_split=(2, 12), n_trees=(10, 20))
+    return pdf, fr.walk_forward_forest(spark.createDataFrame(pdf), cut=2021, grid=grid, parallelism=4)
+
+
+def test_the_default_forest_grid_has_all_points_in_order():
+    points = fr.ForestGrid().points()
+    assert len(points) == 108
+    assert points[list(fr.SETTINGS)].apply(tuple, axis=1).is_monotonic_increasing
+
+
+def test_forest_backtest_scores_each_test_row_once(forest_result):
+    pdf, result = forest_result
     preds = result.predictions.toPandas()
     test = pdf[pdf.year > 2021]
     assert sorted(zip(preds.ticker, preds.year)) == sorted(zip(test.ticker, test.year))
     assert preds.prob_1.between(0, 1).all()
     assert (preds.prediction == (preds.prob_1 > 0.5).astype(int)).all()
-    assert len(result.cv) == 2 * 2
+    assert len(result.cv) == 2 * 16
     assert set(result.best.key) == {2022, 2023}
+    assert (result.cv[["mean_train_score", "mean_valid_score"]] <= 0).all(axis=None)
     oof = result.out_of_fold().toPandas()
     # each test year pools the five validation years of its chosen candidate
     for key, grp in oof.groupby("test_year"):
         assert sorted(grp.year.unique()) == list(range(key - 5, key))
+        assert (grp.groupby("year").fold.nunique() == 1).all()
     tuned = tuned_threshold_predictions(result).toPandas()
     assert (tuned.prediction == (tuned.prob_1 >= tuned.best_threshold).astype(int)).all()
 
 
-def test_balanced_weights_sum_to_row_count(spark):
-    from panelspark.models.forest import with_balanced_weights
+def test_forest_scores_are_those_of_its_validation_rows(forest_result):
+    _, result = forest_result
+    oof = result.out_of_fold().toPandas()
+    p = oof.prob_1.clip(2.220446049250313e-16, 1 - 2.220446049250313e-16)
+    oof["score"] = np.where(oof.actual == 1, np.log(p), np.log(1 - p))
+    per_fold = oof.groupby(["test_year", "fold"]).score.mean().groupby("test_year").mean()
+    np.testing.assert_allclose(per_fold, result.best.sort_values("key").mean_valid_score)
+
+
+def test_forest_tuning_summary_ends_with_the_means(forest_result):
+    _, result = forest_result
+    summary = forest_tuning_summary(result.best)
+    assert summary.test_year.tolist()[:2] == [2022, 2023] and summary.test_year.isna().tolist() == [False, False, True]
+    for name in fr.SETTINGS:
+        assert summary[name].iloc[2] == result.best[name].mean()
+    assert summary[["mean_train_score", "mean_valid_score"]].iloc[2].isna().all()
+
+
+def test_pruned_trees_match_a_walk_node_by_node(spark):
+    train = spark.createDataFrame(synthetic_panel())
+    forest = fr.fit_forest(train, n_trees=12, max_depth=6, min_leaf=2)
+    grid = fr.ForestGrid((1, 3, 6), (2,), (2, 15, 40), (5, 12)).points()
+    points = np.random.default_rng(5).normal(size=(20, 3)) / 5
+    found = fr.forest_probabilities(forest, points, grid)
+
+    def leaf_value(node, point, depth, min_split):
+        if forest.left[node] < 0 or depth == 0 or forest.rows[node] < min_split:
+            return forest.positive[node]
+        side = forest.left if point[forest.feature[node]] <= forest.threshold[node] else forest.right
+        return leaf_value(side[node], point, depth - 1, min_split)
+
+    for column, point in enumerate(grid.itertuples()):
+        expected = [np.mean([leaf_value(root, x, point.max_depth, point.min_split) for root in forest.roots[: point.n_trees]]) for x in points]
+        np.testing.assert_allclose(found[:, column], expected)
+    children = np.concatenate([forest.left, forest.right])
+    assert forest.rows[children[children >= 0]].min() >= 2
+    assert fr.forest_importances(forest, 3, 6, 2).sum() == pytest.approx(1)
+    assert fr.forest_importances(forest, 3, 6, 10**6).sum() == 0
+
+
+def test_comparison_agrees_with_its_predictions(spark, forest_result):
+    pdf, forest = forest_result
+    ridge = bt.walk_forward_logistic(spark.createDataFrame(pdf))
+    both = {"ridge": ridge, "forest": forest}
+    predictions = {(name, "default"): found.predictions for name, found in both.items()}
+    predictions |= {(name, "tuned"): tuned_threshold_predictions(found) for name, found in both.items()}
+    rows = compare_predictions(predictions).toPandas()
+    assert len(rows) == 2 * 3
+    for (model, cut), frame in predictions.items():
+        frame = frame.toPandas()
+        for row in rows[rows.cut == cut].itertuples():
+            own = frame if np.isnan(row.year) else frame[frame.year == row.year]
+            assert (row.n, row.n_positive) == (len(own), own.actual.sum())
+            hits = own[own.prediction == 1].actual
+            assert (getattr(row, f"{model}_tp"), getattr(row, f"{model}_fp")) == (hits.sum(), (1 - hits).sum())
+            above = own[own.actual == 1].prob_1.to_numpy()[:, None] - own[own.actual == 0].prob_1.to_numpy()
+            assert getattr(row, f"{model}_roc_auc") == pytest.approx(np.mean((above > 0) + (above == 0) / 2))
+    matrices = read_published(spark, "backtest_comparison_confusion_matrices")
+    assert matrices.count() == 4 * 4
+    assert matrices.agg({"n": "sum"}).first()[0] == 4 * (pdf.year > 2021).sum()
+    for curves in ("backtest_comparison_roc_curves", "backtest_comparison_pr_curves"):
+        assert {row.model for row in read_published(spark, curves).select("model").distinct().collect()} == {"ridge", "forest"}
 
+
+def test_balanced_weights_sum_to_row_count(spark):
     pdf = synthetic_panel()
-    w = with_balanced_weights(spark.createDataFrame(pdf)).toPandas()
+    w = fr.with_balanced_weights(spark.createDataFrame(pdf)).toPandas()
     assert w.weight.sum() == pytest.approx(len(pdf))
     assert w.groupby("target_next_year").weight.sum().tolist() == pytest.approx([len(pdf) / 2] * 2)
