@@ -87,11 +87,3 @@ def backtest_schedule(df: DataFrame, after: int = 2021, period: str = "year",
 def share_floor(n: int, share: float) -> int:
     """``floor(share * n)`` in exact decimal arithmetic (0.6 * 15 is 9, never 8.999...)."""
     return math.floor(Fraction(str(share)) * n)
-
-
-def rolling_origin_bounds(n: int, initial: float = 0.6, assess: float = 0.1) -> list[tuple[int, int, int]]:
-    """``(fold, n_train, n_assess)`` for growing prefixes of ``n`` ordered rows."""
-    first = share_floor(n, initial)
-    n_assess = share_floor(n, assess)
-    count = n - first - n_assess + 1
-    return [(f, first + f - 1, n_assess) for f in range(1, max(count, 0) + 1)]

@@ -19,8 +19,6 @@ def build_session(
     Adaptive execution stays on: it coalesces the many tiny shuffle partitions
     of firm-year data, turns joins against small dimension tables into
     broadcasts only after measuring them, and splits skewed join partitions.
-    Streaming state lives in RocksDB, off the JVM heap, since the fact ingest
-    keeps one row per observation key.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -32,10 +30,6 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
