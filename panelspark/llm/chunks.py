@@ -17,7 +17,9 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 _CUT = re.compile(r" (?=\S)")
 
-MAX_REMEMBERED = 1_000_000
+MAX_BYTES = 128 << 20
+#: What a remembered chunk takes beside its characters and its value: two objects and a place in a dictionary.
+ENTRY_BYTES = 200
 
 
 def cut(text: str) -> list[str]:
@@ -30,35 +32,39 @@ class ChunkMemo:
 
     All chunks but the first of a text begin with one space and a visible character.
     They go to ``compute_led``, if it is given, which may treat a list of them as one
-    text. The memo forgets everything when it holds more than ``limit`` chunks, which
-    bounds its memory and never changes a value.
+    text. The memo forgets everything when it takes more than about ``limit`` bytes, which
+    never changes a value.
     """
 
     def __init__(
         self,
         compute: Callable[[list[str]], Sequence],
         compute_led: Callable[[list[str]], Sequence] | None = None,
-        limit: int = MAX_REMEMBERED,
+        limit: int = MAX_BYTES,
     ):
         self._compute = compute
         self._compute_led = compute_led or compute
         self._limit = limit
+        self._size = 0
         self._first: dict[str, object] = {}
         self._later: dict[str, object] = {}
 
     def _learn_first(self, wanted: set[str]) -> None:
         new = list(wanted - self._first.keys())
+        self._size += sum(map(len, new)) + len(new) * ENTRY_BYTES
         self._first.update(zip(new, self._compute(new), strict=True))
 
     def _learn_later(self, wanted: set[str]) -> None:
         new = list(wanted - self._later.keys())
+        self._size += sum(map(len, new)) + len(new) * ENTRY_BYTES
         self._later.update(zip(new, self._compute_led([" " + chunk for chunk in new]), strict=True))
 
     def values(self, texts: list[str]) -> Iterator[list]:
         """For each text the values of its chunks, in order."""
-        if len(self._first) + len(self._later) > self._limit:
+        if self._size > self._limit:
             self._first.clear()
             self._later.clear()
+            self._size = 0
         chunks = [cut(text) for text in texts]
         self._learn_first({own[0] for own in chunks})
         self._learn_later({word for own in chunks for word in own[1:]})

@@ -1,25 +1,27 @@
 """Main text of web pages by two passes over their text blocks.
 
 The first pass decides what it can: blocks inside menus, footers and the like are
-boilerplate, and so are blocks made of links; long blocks with many stop words are
-text. Short blocks in between stay open. The second pass gives an open block the
-label of the nearest decided one.
+boilerplate, and so are notices and blocks made of links; long blocks with many stop
+words are text. Blocks in between stay open. The second pass gives an open block the
+label of the nearest decided one on its side of the article's border.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'"<>])*+"""
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <(script|style|noscript|template|svg|textarea|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)
-    | <(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)> | <[!?/][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z) | <(script|style|noscript|template|svg|textarea|iframe|object)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)
+    | <(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})> | <[!?/][^<>]*+>""",
     re.DOTALL | re.VERBOSE | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -33,7 +35,9 @@ INLINE = frozenset(
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
-SIDE = frozenset("aside button datalist dialog footer form head menu nav option select".split())
+SIDE = frozenset("aside dialog footer form head menu nav".split())
+#: Controls within a line; their labels are no text, and the line goes on after them.
+CONTROLS = frozenset("button datalist select".split())
 #: Words that mark side content if a class, id or role name is one of them, or starts or ends with one.
 SIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie"
@@ -41,6 +45,8 @@ SIDE_NAMES = frozenset(
     " pager pagination popup promo promotion promoted related replies reply search share sharing sidebar signup social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that an article's own parts may have as well.
+PART_NAMES = frozenset("footer form legal login menu replies reply search signup toolbar widget".split())
 #: First words of names that tell what a page has or lacks, as in "has-sidebar"; they say nothing of the element's content.
 STATES = frozenset("has have hide is no not show with without".split())
 #: Frequent words of English, French, German and Spanish.
@@ -53,12 +59,19 @@ STOP_WORDS = frozenset(
 )
 
 
+#: Words of notices about cookies and subscriptions; two of them in a short block make it one.
+NOTICE_WORDS = frozenset(
+    "accept agree consent cookie cookies newsletter policy privacy settings subscribe unsubscribe inbox"
+    " akzeptieren zustimmen datenschutz einstellungen abonnieren accepter confidentialité paramètres abonnez"
+    " aceptar privacidad configuración suscríbete boletín".split()
+)
+
 #: What marks an element as side content: a name only, or the kind of element.
 NAMED, ELEMENT = 1, 2
+SHORT, LONG = 70, 140
 
 
-@dataclass
-class Block:
+class Block(NamedTuple):
     """A stretch of text between two block elements."""
 
     text: str
@@ -66,26 +79,36 @@ class Block:
     side: bool
     article: bool
 
-    def label(self) -> bool | None:
-        """True for main text, False for boilerplate, None if the block alone does not tell."""
-        if self.side:
-            return False
-        if 2 * self.linked > len(self.text):
-            return None if self.article else False
-        if self.article:
+    def words(self) -> list[str]:
+        return _WORD.findall(self.text.lower())
+
+    def is_boilerplate(self) -> bool:
+        """Whether the block is side content, a notice, or mostly links, which a short one may be within an article."""
+        if self.side or (len(self.text) > SHORT or not self.article) and 2 * self.linked > len(self.text):
             return True
-        words = _WORD.findall(self.text.lower())
-        stop_words = sum(word in STOP_WORDS for word in words)
-        if len(self.text) < 70:
+        return len(self.text) < 3 * LONG and len(NOTICE_WORDS.intersection(self.words())) > 1
+
+    def label(self, known_language: bool) -> bool | None:
+        """True for main text, False for boilerplate, None if the block alone does not tell.
+
+        Without a known language there are no stop words to go by, and the length in
+        bytes decides, since some scripts say much in few characters.
+        """
+        if not known_language:
+            return True if len(self.text.encode()) >= LONG else None
+        if len(self.text) < SHORT:
             return None
+        words = self.words()
+        stop_words = sum(word in STOP_WORDS for word in words)
         if 10 * stop_words < len(words):
-            return False
-        return True if len(self.text) >= 140 or 5 * stop_words >= len(words) else None
+            return None if self.article else False
+        return True if len(self.text) >= LONG or 5 * stop_words >= len(words) else None
 
 
-def _marks_side(name: str) -> bool:
+def _marks_side(name: str, article: bool) -> bool:
     parts = [part for part in re.split(r"[^a-z]+", name) if part]
-    return bool(parts) and parts[0] not in STATES and not SIDE_NAMES.isdisjoint((parts[0], parts[-1]))
+    names = SIDE_NAMES - PART_NAMES if article else SIDE_NAMES
+    return bool(parts) and parts[0] not in STATES and not names.isdisjoint((parts[0], parts[-1]))
 
 
 def _side_mark(name: str, attributes: str, article: bool) -> int:
@@ -95,7 +118,7 @@ def _side_mark(name: str, attributes: str, article: bool) -> int:
     if name in ("html", "body", "article", "main") or "=" not in attributes:
         return 0
     names = " ".join(one or two or three for one, two, three in _NAMES.findall(attributes)).lower()
-    return NAMED if any(map(_marks_side, names.split())) else 0
+    return NAMED if any(_marks_side(own, article) for own in names.split()) else 0
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -108,57 +131,75 @@ def text_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     pieces: list[str] = []
     linked: list[str] = []
-    links = 0
+    links = muted = False
+    #: The mark of the open paragraph, which ends with the next block element.
+    paragraph = 0
+    article_shown = False
     #: Open elements: name, what marks them as side content, whether inside the article.
     path: list[tuple[str, int, bool]] = [("", 0, False)]
+    opened: Counter[str] = Counter()
 
     def close() -> None:
+        nonlocal article_shown
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
             own = len(" ".join(html.unescape("".join(linked)).split()))
-            blocks.append(Block(text, own, path[-1][1] > 0, path[-1][2]))
+            block = Block(text, own, max(path[-1][1], paragraph) > 0, path[-1][2])
+            article_shown |= block.article and not block.side
+            blocks.append(block)
         pieces.clear()
         linked.clear()
 
+    def leave() -> str:
+        name = path.pop()[0]
+        opened[name] -= 1
+        return name
+
     at = 0
     for tag in _MARKUP.finditer(page):
-        if tag.start() > at:
+        if tag.start() > at and not muted:
             pieces.append(page[at : tag.start()])
             if links:
                 linked.append(pieces[-1])
         at = tag.end()
         name = (tag[3] or "").lower()
-        if not name:
-            continue
         ends = bool(tag[2])
+        if not name or name == "option":
+            continue
+        if name in CONTROLS:
+            muted = not ends
+            continue
         if name == "br":
             pieces.append(" ")
-        elif name == "a":
-            links = 0 if ends else 1
+            continue
+        if name == "a":
+            links = not ends
         if name in INLINE:
             if not ends and name not in EMPTY and tag[4] and (mark := _side_mark(name, tag[4], path[-1][2])):
                 close()
                 path.append((name, max(mark, path[-1][1]), path[-1][2]))
+                opened[name] += 1
             elif ends and path[-1][0] == name:
                 close()
-                path.pop()
-            continue
-        if name == "br":
+                leave()
             continue
         close()
-        links = 0
+        links = muted = False
+        paragraph = _side_mark(name, tag[4], path[-1][2]) if name == "p" and not ends else 0
         if name in EMPTY or name == "p":
             continue
         if not ends:
             _, side, article = path[-1]
             opens = name in ("article", "main")
-            if opens and side == NAMED and not any(block.article and not block.side for block in blocks):
+            if opens and side == NAMED and not article_shown:
                 side = 0
             path.append((name, max(side, _side_mark(name, tag[4], article)), article or opens))
-        elif any(own == name for own, _, _ in path[1:]):
-            while path.pop()[0] != name:
+            opened[name] += 1
+        elif opened[name]:
+            while leave() != name:
                 pass
-    pieces.append(page[at:])
+    if not muted:
+        pieces.append(page[at:])
     close()
     return blocks
 
@@ -183,10 +224,20 @@ def _nearest(labels: list[bool | None]) -> list[bool]:
 
 
 def main_text(page: str) -> str:
-    """The main text of a page, its blocks parted by an empty line; empty if there is none."""
-    blocks = [block for block in text_blocks(page) if not block.side]
-    labels = _nearest([block.label() for block in blocks])
-    return "\n\n".join(block.text for block, good in zip(blocks, labels, strict=True) if good)
+    """The main text of a page, its blocks parted by an empty line; empty if there is none.
+
+    A page that has an article keeps blocks outside of it only if they are long text themselves.
+    """
+    blocks = [block for block in text_blocks(page) if not block.is_boilerplate()]
+    words = [word for block in blocks for word in block.words()]
+    known_language = 20 * sum(word in STOP_WORDS for word in words) >= len(words)
+    labels = [block.label(known_language) for block in blocks]
+    final = [False] * len(blocks)
+    for article in (True, False):
+        places = [place for place, block in enumerate(blocks) if block.article == article]
+        for place, good in zip(places, _nearest([labels[place] for place in places]), strict=True):
+            final[place] = good
+    return "\n\n".join(block.text for block, good in zip(blocks, final, strict=True) if good)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.llm.labelled import sent_labels
 from panelspark.llm.text import (
     WHITE_SPACE, alphabet, find_words, hash_windows, hash_words, mix, per_text, slices,
 )
@@ -83,7 +84,7 @@ def abuse_rule(documents: DataFrame, labels: DataFrame) -> Rule:
     rejects nothing.
     """
     marks = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
-    marked = documents.select("doc_id", "text").join(marks, "doc_id").select("toxic", "text")
+    marked = documents.select("doc_id", "text").join(sent_labels(marks), "doc_id").select("toxic", "text")
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,6 +216,16 @@ def apply_quality_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, sam
 
 
 def keep_good_documents(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows of ``documents`` whose text passes; ids must be unique."""
-    verdicts = apply_quality_rules(documents, rules).filter("kept").select("doc_id")
-    return documents.join(verdicts, "doc_id", "left_semi")
+    """The rows of ``documents`` whose ``text`` passes, with all their columns."""
+    ordered = order_rules(documents, rules)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [
+                not _base_failed(text, repeated) and not any(rule.rejects(text) for rule in ordered)
+                for part in measure(batch.column("text"))
+                for text, repeated in zip(part.texts, part.repeated_words.tolist(), strict=True)
+            ]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

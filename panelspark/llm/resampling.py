@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.counters import sum_counters
+from panelspark.llm.labelled import sent_labels
 from panelspark.llm.text import WHITE_SPACE, Words, alphabet, find_words, hash_windows, hash_words, mix, slices
 from panelspark.operators.ranks import add_global_rank
 
@@ -42,10 +43,9 @@ def text_features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def fit_ratios(documents: DataFrame, wanted: DataFrame) -> np.ndarray:
-    """Per bucket the log ratio of its share in wanted texts and in all texts, at most 0.
+    """Per bucket the log ratio of its smoothed share in wanted texts and in all texts.
 
-    ``wanted`` lists the ``doc_id`` of wanted texts. Wanted texts are part of the raw
-    ones, so what they lack counts, and a surplus says little more than that.
+    ``wanted`` lists the ``doc_id`` of wanted texts; at most about ``MOST_LABELS`` are used.
     """
     size = _KINDS * _BUCKETS
 
@@ -55,24 +55,24 @@ def fit_ratios(documents: DataFrame, wanted: DataFrame) -> np.ndarray:
             counts[:size] += np.bincount(buckets, minlength=size)
             counts[size:] += np.bincount(buckets[chosen[text]], minlength=size)
 
-    marks = wanted.select("doc_id", F.lit(True).alias("wanted")).distinct()
-    rows = documents.select("doc_id", "text").join(marks, "doc_id", "left")
+    marks = wanted.select("doc_id").distinct().withColumn("wanted", F.lit(True))
+    rows = documents.select("doc_id", "text").join(sent_labels(marks), "doc_id", "left")
     counts = sum_counters(rows.select("text", F.coalesce("wanted", F.lit(False)).alias("wanted")), count, 2 * size)
     raw, target = counts.reshape(2, _KINDS, _BUCKETS).astype(float)
     expected = raw * target.sum(axis=1, keepdims=True) / np.maximum(raw.sum(axis=1, keepdims=True), 1)
-    return np.minimum(np.log((target + _SMOOTHING) / (expected + _SMOOTHING)), 0).reshape(-1)
+    return np.log((target + _SMOOTHING) / (expected + _SMOOTHING)).reshape(-1)
 
 
 def resample_documents(
-    documents: DataFrame, labels: DataFrame, share: float | None = None, sharpness: float = 500.0, seed: int = 0
+    documents: DataFrame, labels: DataFrame, share: float | None = None, temperature: float = 1.0, seed: int = 0
 ) -> DataFrame:
     """Draw a sample of (``doc_id``, ``text``) that resembles the texts labelled good and not toxic.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``, each 0 or 1. ``share`` is
     the part of all documents to keep; by default it is the part of the labelled
-    ones that are wanted. ``log_weight`` is ``sharpness`` times the mean log ratio of
-    a text's n-grams: the larger it is, the less the noise matters. Returns every
-    ``doc_id`` with ``log_weight`` and ``kept``. A text without words, or null, has no
+    ones that are wanted. ``log_weight`` is the log ratio of the text's probabilities
+    under the two models, divided by ``temperature``: 1 samples by the ratio itself, more
+    lets the noise matter more. Returns every ``doc_id`` with ``log_weight`` and ``kept``. A text without words, or null, has no
     weight and is never kept. The same rows and seed give the same sample.
     """
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
@@ -86,7 +86,7 @@ def resample_documents(
             for buckets, text in text_features(batch.column(1)):
                 sums += np.bincount(text, sent.value[buckets], batch.num_rows)
                 sizes += np.bincount(text, minlength=batch.num_rows)
-            weights = pa.array(sharpness * sums / np.maximum(sizes, 1), pa.float64(), mask=sizes == 0)
+            weights = pa.array(sums / temperature, pa.float64(), mask=sizes == 0)
             yield pa.RecordBatch.from_arrays([batch.column(0), weights], ["doc_id", "log_weight"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()

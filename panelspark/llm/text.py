@@ -7,6 +7,7 @@ on the batch; only a single text that is longer makes its slice longer.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +18,6 @@ SLICE_BYTES = 1 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(20240611).integers(1, 2**63, 256, dtype=np.uint64)
-_powers = np.ones(1, np.uint64)
-_inverses = np.ones(1, np.uint64)
-
 
 class Slice(NamedTuple):
     """Consecutive texts of a batch: their bytes, and where each of them starts and ends."""
@@ -96,21 +94,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, np.uint64(base))
+    powers[0] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+@cache
+def _slice_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _long_powers(SLICE_BYTES + 1)
+
+
+def _long_powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the multiplier and of its inverse, for places up to ``count``."""
+    return _powers(int(_MULTIPLIER), count), _powers(pow(int(_MULTIPLIER), -1, 2**64), count)
+
+
 def hash_words(part: Slice, words: Words, letters: Alphabet) -> np.ndarray:
     """A 64-bit hash per word, the same in every process."""
-    global _powers, _inverses
     size = len(part.data)
-    if len(_powers) < size:
-        grown = max(size, SLICE_BYTES + 1)
-        _powers = np.full(grown, _MULTIPLIER)
-        _powers[0] = 1
-        _powers = np.cumprod(_powers, dtype=np.uint64)
-        _inverses = np.full(grown, np.uint64(pow(int(_MULTIPLIER), -1, 2**64)))
-        _inverses[0] = 1
-        _inverses = np.cumprod(_inverses, dtype=np.uint64)
+    powers, inverses = _slice_powers() if size <= SLICE_BYTES else _long_powers(size + 1)
     sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[letters.folded][part.data] * _powers[:size], out=sums[1:])
-    return mix((sums[words.ends] - sums[words.starts]) * _inverses[words.starts])
+    np.cumsum(_BYTE_CODES[letters.folded][part.data] * powers[:size], out=sums[1:])
+    return mix((sums[words.ends] - sums[words.starts]) * inverses[words.starts])
 
 
 def hash_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
