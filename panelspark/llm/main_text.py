@@ -57,14 +57,15 @@ STOP_WORDS = frozenset(
     " noch nur oder sich sie sind so um und von war wie wird zu zum zur al como con del el ella entre era esta este ha las lo"
     " los más muy no para pero por se sin su sus también una y ya".split()
 )
-
-
-#: Words of notices about cookies and subscriptions; two of them in a short block make it one.
+#: Words of notices about cookies and subscriptions; a short block that addresses the reader with two of them is one.
 NOTICE_WORDS = frozenset(
     "accept agree consent cookie cookies newsletter policy privacy settings subscribe unsubscribe inbox"
     " akzeptieren zustimmen datenschutz einstellungen abonnieren accepter confidentialité paramètres abonnez"
     " aceptar privacidad configuración suscríbete boletín".split()
 )
+ADDRESSES = frozenset(
+    "we our us you your wir unsere unser sie ihre ihren ihr nous notre nos vous votre vos nuestro nuestra usted tu tus su sus".split()
+)
 
 #: What marks an element as side content: a name only, or the kind of element.
 NAMED, ELEMENT = 1, 2
@@ -86,7 +87,10 @@ class Block(NamedTuple):
         """Whether the block is side content, a notice, or mostly links, which a short one may be within an article."""
         if self.side or (len(self.text) > SHORT or not self.article) and 2 * self.linked > len(self.text):
             return True
-        return len(self.text) < 3 * LONG and len(NOTICE_WORDS.intersection(self.words())) > 1
+        if len(self.text) >= 3 * LONG:
+            return False
+        words = self.words()
+        return len(NOTICE_WORDS.intersection(words)) > 1 and not ADDRESSES.isdisjoint(words)
 
     def label(self, known_language: bool) -> bool | None:
         """True for main text, False for boilerplate, None if the block alone does not tell.
@@ -206,20 +210,17 @@ def text_blocks(page: str) -> list[Block]:
 
 def _nearest(labels: list[bool | None]) -> list[bool]:
     """Fill open labels from the nearest decided one; text wins a tie, and nothing decided means text."""
-    ahead: list[tuple[int, bool | None]] = []
-    last: tuple[int, bool | None] = (-(10**9), None)
-    for place, label in enumerate(labels):
-        last = (place, label) if label is not None else last
-        ahead.append(last)
-    final = [True] * len(labels)
-    last = (10**9, None)
-    for place in reversed(range(len(labels))):
-        last = (place, labels[place]) if labels[place] is not None else last
-        (left, before), (right, after) = ahead[place], last
-        if place - left == right - place:
-            final[place] = bool(before or after)
-        elif before is not None or after is not None:
-            final[place] = bool(before if after is None or (before is not None and place - left < right - place) else after)
+    decided = [place for place, label in enumerate(labels) if label is not None]
+    if not decided:
+        return [True] * len(labels)
+    final = []
+    after = 0
+    for place in range(len(labels)):
+        while after < len(decided) and decided[after] < place:
+            after += 1
+        near = decided[max(after - 1, 0) : after + 1]
+        least = min(abs(place - other) for other in near)
+        final.append(any(labels[other] for other in near if abs(place - other) == least))
     return final
 
 

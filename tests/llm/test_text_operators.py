@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from panelspark.llm.decontamination import find_benchmark_passages
 from panelspark.llm.line_dedup import align, remove_repeated_lines, repeated_blocks
-from panelspark.llm.main_text import extract_main_text, main_text
+from panelspark.llm.main_text import _nearest, extract_main_text, main_text
 from panelspark.llm.ngram_join import join_similar_documents
 from panelspark.llm.quality_rules import RULES, Text, abuse_rule, apply_quality_rules, order_rules
 from panelspark.llm.resampling import resample_documents
@@ -220,6 +221,38 @@ def test_names_of_wrappers_do_not_hide_the_article(name):
     assert main_text(f"<aside class='{name}'><article>Other pages</article></aside>") == ""
 
 
+@pytest.mark.parametrize("text", [
+    "Полный текст статьи о погоде и о том, как менялся климат в разных частях страны за последние сто лет наблюдений. " * 3,
+    "这是一篇关于天气的文章，讲述过去一百年里各地气候的变化，以及人们如何记录这些变化，并且说明了观测方法。" * 3,
+])
+def test_pages_in_other_languages_keep_their_text(text):
+    page = f"<nav><a href=/>Home</a></nav><h1>{text[:12]}</h1><div>{text}</div><div class=ad>{text}</div>"
+    assert main_text(page) == f"{text[:12].strip()}\n\n{text.strip()}"
+
+
+def test_article_is_judged_by_its_blocks():
+    text = " ".join(["This is the text of the page, and it has more to say."] * 4)
+    page = (
+        f"<main><p>{text}</p><section id='legal'><p>{text}</p></section><div class='search-results'><p>{text}</p></div>"
+        f"<p class='ad'>{text}</p><p>We use cookies. Accept our privacy policy to go on.</p>"
+        f"<p>Press <button>Save</button> to keep it, as the text of the page says.</p></main>"
+    )
+    assert main_text(page) == "\n\n".join([text] * 3 + ["Press to keep it, as the text of the page says."])
+
+
+def test_undecided_blocks_follow_the_nearest_decided_one():
+    assert _nearest([None, None]) == [True, True] and _nearest([]) == []
+    assert _nearest([None, False, None, None, True, None]) == [False, False, False, True, True, True]
+    assert _nearest([False, None, True]) == [False, True, True]
+
+
+@pytest.mark.parametrize("tag", ["<b ", "<div class='", "<div><p>", "<!--", "<script ", "</div>", "<"])
+def test_unclosed_tags_take_linear_time(tag):
+    began = time.perf_counter()
+    main_text(tag * (1_000_000 // len(tag)))
+    assert time.perf_counter() - began < 20
+
+
 def test_empty_tables(spark, documents):
     nothing = documents.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
