@@ -20,28 +20,40 @@ def latest_rows(labelled: DataFrame) -> DataFrame:
     return labelled.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
 
 
-def forecast_leaders(labelled: DataFrame) -> DataFrame:
-    """Score each ticker's latest row with a ridge model tuned on all rows whose next label is known.
+def score_with_tuned_ridge(known: DataFrame, year: int, rows: DataFrame) -> DataFrame:
+    """Score ``rows`` with a ridge model tuned and fitted on the years of ``known`` before ``year``.
 
-    ``labelled`` holds the yearly rows with their labels. The penalty and the threshold
-    come from expanding year folds, as in a backtest of the year after the last known
-    one; fewer than six years, or a fold with a single label, raise ``ValueError``. A
-    row that lacks a predictor has a null probability and prediction.
+    The penalty and the threshold come from expanding year folds, as in a backtest of
+    ``year``; fewer than six years, or a fold with a single label, raise ``ValueError``.
+    Adds prob_1, prediction, best_c and best_threshold to ``rows``.
     """
-    known = materialize(next_period_targets(labelled).select(*LABELLED_PANEL_COLUMNS).dropna())
-    years = distinct_periods(known)
-    following = years[-1] + 1 if years else 0
-    search = bt.grid_search(known, {following: following})
+    search = bt.grid_search(known, {year: year})
     best = bt.best_candidates(search.cv).iloc[0]
     chosen = search.valid_scores.where(F.col("candidate_id") == int(best.candidate_id))
     threshold = best_f1_threshold(chosen).first()["threshold"]
 
-    plan = bt.ModelPlan(0, following, 0, int(best.candidate_id), float(best.c), years[0], years[-1], None)
+    years = [own for own in distinct_periods(known) if own < year]
+    plan = bt.ModelPlan(0, year, 0, int(best.candidate_id), float(best.c), years[0], years[-1], None)
     coefs, _ = bt.fit_plans(materialize(bt.spread_rows(bt.assign_rows(known, [plan]))), [plan])
-    rows = latest_rows(labelled).withColumn("model_id", F.lit(0).cast("long"))
-    scored = score_rows(rows, list(bt.BACKTEST_FEATURES), coefs)
+    scored = score_rows(rows.withColumn("model_id", F.lit(0).cast("long")), list(bt.BACKTEST_FEATURES), coefs)
     scored = scored.withColumns({"best_c": F.lit(float(best.c)), "best_threshold": F.lit(float(threshold))})
-    return apply_threshold(scored, "prob_1", "best_threshold").select(
+    return apply_threshold(scored, "prob_1", "best_threshold")
+
+
+def known_outcomes(labelled: DataFrame) -> DataFrame:
+    """The complete rows among ``labelled`` whose next label is known."""
+    return materialize(next_period_targets(labelled).select(*LABELLED_PANEL_COLUMNS).dropna())
+
+
+def forecast_leaders(labelled: DataFrame) -> DataFrame:
+    """Score each ticker's latest row with a ridge model tuned on all rows whose next label is known.
+
+    ``labelled`` holds the yearly rows with their labels. A row that lacks a predictor
+    has a null probability and prediction.
+    """
+    known = known_outcomes(labelled)
+    following = max(distinct_periods(known), default=0) + 1
+    return score_with_tuned_ridge(known, following, latest_rows(labelled)).select(
         "ticker", "year", "company_name", "is_overperformer", "prob_1", "prediction", "best_c", "best_threshold"
     )
 

@@ -88,6 +88,12 @@ def complete_panel(spark: SparkSession, root: str) -> DataFrame:
     return labelled_panel_frame(spark, root).dropna()
 
 
+def labelled_from_annual(annual: DataFrame) -> DataFrame:
+    """Yearly rows with clipped ratios and labels, from the rows of an annual panel."""
+    yearly = ft.latest_per_period(ft.revenue_growth(ft.financial_ratios(annual)))
+    return ft.label_top_quantile(ft.winsorize(yearly))
+
+
 def run_financial_ratios(spark: SparkSession, root: str) -> DataFrame:
     return ratio_rows(spark, root).select(*RATIO_COLUMNS)
 

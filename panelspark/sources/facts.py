@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,14 +99,16 @@ def flatten_fact_series(series: DataFrame) -> DataFrame:
     )
 
 
-def series_from_company_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Read company-facts JSON documents (one company per file) as series rows.
+def series_from_documents(documents: DataFrame) -> DataFrame:
+    """Fact series from company-facts documents (``doc``), one JSON object per company.
 
-    Taxonomy, tag and unit maps are exploded into one row per series, with the
-    same columns as the fact series table, so ``flatten_fact_series`` applies.
+    Taxonomies, tags and units are taken as the documents name them. The result has one
+    row per series with the columns of the fact series table, so ``flatten_fact_series``
+    applies; missing keys give null. Text that is no such document stops the job.
+    Documents kept as one file each are read with ``spark.read.text(path, wholetext=True)``.
     """
-    docs = spark.read.schema(COMPANY_FACTS).json(path, multiLine=True)
-    by_taxonomy = docs.select("cik", F.explode("facts").alias("taxonomy", "tags"))
+    parsed = documents.select(F.from_json("doc", COMPANY_FACTS, {"mode": "FAILFAST"}).alias("company"))
+    by_taxonomy = parsed.select("company.cik", F.explode("company.facts").alias("taxonomy", "tags"))
     by_tag = by_taxonomy.select("cik", "taxonomy", F.explode("tags").alias("tag", "fact"))
     return by_tag.select(
         "cik",
@@ -114,3 +118,8 @@ def series_from_company_facts(spark: SparkSession, path: str) -> DataFrame:
         F.col("fact.label").alias("label"),
         F.col("fact.description").alias("description"),
     )
+
+
+def known_by(series: DataFrame, day: date) -> DataFrame:
+    """The series with only those observations that were filed on or before ``day``."""
+    return series.withColumn("observations", F.filter("observations", lambda own: parse_date(own.filed) <= F.lit(day)))
