@@ -17,7 +17,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 _CUT = re.compile(r" (?=\S)")
 
-MAX_BYTES = 128 << 20
+MAX_BYTES = 64 << 20
 #: What a remembered chunk takes beside its characters and its value: two objects and a place in a dictionary.
 ENTRY_BYTES = 200
 
@@ -59,12 +59,16 @@ class ChunkMemo:
         self._size += sum(map(len, new)) + len(new) * ENTRY_BYTES
         self._later.update(zip(new, self._compute_led([" " + chunk for chunk in new]), strict=True))
 
+    def forget(self) -> None:
+        """Give the memory back; later values are computed anew."""
+        self._first.clear()
+        self._later.clear()
+        self._size = 0
+
     def values(self, texts: list[str]) -> Iterator[list]:
         """For each text the values of its chunks, in order."""
         if self._size > self._limit:
-            self._first.clear()
-            self._later.clear()
-            self._size = 0
+            self.forget()
         chunks = [cut(text) for text in texts]
         self._learn_first({own[0] for own in chunks})
         self._learn_later({word for own in chunks for word in own[1:]})

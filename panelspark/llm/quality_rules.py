@@ -30,6 +30,8 @@ _STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 _WORD = re.compile(r"[^\W\d_]+")
+#: The words of so many texts are counted before they are passed on.
+COUNTED_TEXTS = 1000
 
 
 class Text(NamedTuple):
@@ -87,9 +89,9 @@ def abuse_rule(documents: DataFrame, labels: DataFrame) -> Rule:
     marked = documents.select("doc_id", "text").join(sent_labels(marks), "doc_id").select("toxic", "text")
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (batch.slice(first, COUNTED_TEXTS) for batch in batches for first in range(0, batch.num_rows, COUNTED_TEXTS)):
             counts: Counter[tuple[str, int]] = Counter()
-            for toxic, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for toxic, text in zip(*(column.to_pylist() for column in part.columns), strict=True):
                 counts.update((word, toxic) for word in {"", *_WORD.findall((text or "").lower())})
             rows = [(word, uses * toxic, uses * (1 - toxic)) for (word, toxic), uses in counts.items()]
             columns = list(zip(*rows, strict=True)) or [()] * 3

@@ -1,6 +1,6 @@
 """Whole texts of an Arrow batch as byte arrays, with the boundaries and hashes of their words.
 
-The helpers work on slices of about a megabyte, so their memory does not depend
+The helpers work on slices of about half a megabyte, so their memory does not depend
 on the batch; only a single text that is longer makes its slice longer.
 """
 
@@ -14,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(20240611).integers(1, 2**63, 256, dtype=np.uint64)
 
+
 class Slice(NamedTuple):
     """Consecutive texts of a batch: their bytes, and where each of them starts and ends."""
 

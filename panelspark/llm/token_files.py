@@ -109,6 +109,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
                         keys, ids, size = [], [], 0
         if keys:
             yield coded()
+        memo.forget()  # workers live on and serve other jobs
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     frames = ordered.mapInArrow(
