@@ -109,27 +109,19 @@ def _lines_in_shared_runs(earlier: list[int], later: list[int], words: list[int]
 def repeated_blocks(earlier: list[int], later: list[int], words: list[int], min_words: int) -> list[int]:
     """Lines of ``later`` in blocks of at least ``min_words`` words that ``earlier`` has too.
 
-    What is left is aligned again until no block is found, so blocks that have
-    changed places are found as well. Blocks that no alignment holds, such as a
-    passage that stands twice in one of the texts, are then found by their runs.
+    The texts are aligned once. Blocks that one alignment can't hold, those that have
+    changed places or stand twice in one of the texts, are found by their runs.
     """
     removed: set[int] = set()
-    while True:
-        rest = [j for j in range(len(later)) if j not in removed]
-        found: list[int] = []
-        block: list[int] = []
-        previous = (-2, -2)
-        for i, k in [*align(earlier, [later[j] for j in rest]), (-2, -2)]:
-            j = rest[k] if k >= 0 else -2
-            if (i, j) != (previous[0] + 1, previous[1] + 1):
-                if sum(words[own] for own in block) >= min_words:
-                    found += block
-                block = []
-            block.append(j)
-            previous = (i, j)
-        if not found:
-            break
-        removed.update(found)
+    block: list[int] = []
+    previous = (-2, -2)
+    for i, j in [*align(earlier, later), (-2, -2)]:
+        if (i, j) != (previous[0] + 1, previous[1] + 1):
+            if sum(words[own] for own in block) >= min_words:
+                removed.update(block)
+            block = []
+        block.append(j)
+        previous = (i, j)
     if len(removed) < len(later):
         removed.update(_lines_in_shared_runs(earlier, later, words, min_words))
     return sorted(removed)

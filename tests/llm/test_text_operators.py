@@ -189,6 +189,12 @@ def test_repeated_blocks_match_all_common_runs():
         assert repeated_blocks(earlier, later, [size[line] for line in later], 15) == sorted(expected)
 
 
+def test_reversed_long_texts_take_linear_time():
+    lines = list(range(200_000))
+    assert repeated_blocks(lines, lines[::-1], [25] * len(lines), 20) == lines
+    assert repeated_blocks(lines, lines[::-1], [5] * len(lines), 20) == []
+
+
 def test_resampling_prefers_texts_like_the_good_ones(spark):
     # Made-up texts: the bad ones use other words.
     rows = [(i, words(i, 80) if i % 4 else " ".join(f"zz{(i * j) % 50}" for j in range(80))) for i in range(400)]
