@@ -8,7 +8,7 @@ are widened onto revenue rows before the duration check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions import duration_days, pad_identifier
@@ -102,7 +102,8 @@ def choose_series(series: DataFrame, tag_dictionary: DataFrame) -> DataFrame:
     Works on whole series rows, before their observations are exploded: a
     pair counts as present when its observation array is non-empty, whatever
     the forms inside, so a pair with only quarterly rows still hides later
-    pairs. Repeated series rows are kept.
+    pairs. Repeated series rows are kept. The series are read once and dealt
+    out by company and tag, which also serves ``dedup_latest_filed``.
     """
     candidates = (
         series.where(F.size("observations") > 0)
@@ -110,27 +111,8 @@ def choose_series(series: DataFrame, tag_dictionary: DataFrame) -> DataFrame:
         .withColumn("_priority", pair_priority())
         .where(F.col("_priority").isNotNull())
     )
-    chosen = (
-        candidates.select("cik", "tag", "_priority")
-        .groupBy("cik", "tag")
-        .agg(F.min("_priority").alias("_priority"))
-    )
-    return candidates.join(chosen, ["cik", "tag", "_priority"], "left_semi").drop("_priority")
-
-
-def resolve_taxonomy_unit(facts: DataFrame, tag_dictionary: DataFrame) -> DataFrame:
-    """The same choice as ``choose_series`` on already flattened observation rows."""
-    candidates = facts.join(dictionary_tags(tag_dictionary), "tag", "left_semi").withColumn(
-        "_priority", pair_priority()
-    )
-    chosen = (
-        candidates.where(F.col("_priority").isNotNull())
-        .groupBy("cik", "tag")
-        .agg(F.min("_priority").alias("_priority"))
-    )
-    return candidates.join(chosen, ["cik", "tag", "_priority"], "left_semi").select(
-        *LONG_FACT_COLUMNS
-    )
+    first = F.min("_priority").over(Window.partitionBy("cik", "tag"))
+    return candidates.withColumn("_first", first).where("_priority = _first").drop("_priority", "_first")
 
 
 def resolved_observations(series: DataFrame, tag_dictionary: DataFrame) -> DataFrame:

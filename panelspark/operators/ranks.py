@@ -31,26 +31,64 @@ def _between(low: Column, high: Column, place: Column) -> Column:
     return F.when(low == high, low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
 
 
-def exact_quantiles(values: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+#: Half the width, as a share of the rows, of the range in which each quantile is looked for first.
+_MARGIN = 0.01
+
+
+def _narrowed(rows: DataFrame, probs: Sequence[float]) -> tuple[DataFrame, DataFrame]:
+    """Cut each group's values into slices; return the rows with their slice, and each slice's size.
+
+    A sketch proposes the cuts, closely around each quantile.
+    """
+    around = sorted({edge for p in probs for edge in (p - _MARGIN, p + _MARGIN) if 0 < edge < 1})
+    # Sketches are random, so the cuts are stored: all later passes must see the same ones.
+    edges = materialize(sketched_quantiles(rows.filter(~F.isnan("_value")), "_value", around, ["_group"]))
+    above = [F.coalesce((F.col("_value") >= F.get("quantiles", F.lit(i))).cast("int"), F.lit(0)) for i in range(len(around))]
+    rows = rows.join(edges, "_group", "left").select("_group", "_value", sum(above, F.lit(0)).alias("_slice"))
+    return rows, materialize(rows.groupBy("_group", "_slice").agg(F.count("*").alias("_size")))
+
+
+def exact_quantiles(
+    values: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), narrow_from: int = 1_000_000
+) -> DataFrame:
     """Per group ``by``, the quantiles of the non-null ``value`` as an array ``quantiles``.
 
     A quantile interpolates linearly between its two neighbouring order
-    statistics. They are found by their global rank, so no task holds all values
-    of a group. Without rows there is no result row for the group.
+    statistics, which are found by their global rank. From ``narrow_from`` rows on,
+    counting first shows which narrow slices of the values hold them, and only those
+    are put in order: a few hundredths of a large group. The result is the same, and
+    no task holds all values of a group. Without rows there is no result row for the
+    group.
     """
-    rows = values.select(*by, F.col(value).cast("double").alias("_value")).filter("_value is not null")
-    ranked = materialize(add_global_rank(rows.withColumn("_tie", F.monotonically_increasing_id()), *by, "_value", "_tie"))
-    sizes = ranked.groupBy(*by).agg(F.min("rank").alias("_first"), F.count("*").alias("_n"))
-    on = [F.col(f"r.{name}").eqNullSafe(F.col(f"s.{name}")) for name in by] or [F.lit(True)]
-    placed = ranked.alias("r").join(F.broadcast(sizes).alias("s") if not by else sizes.alias("s"), on)
-    place, own = [F.lit(p) * (F.col("_n") - 1) for p in probs], F.col("rank") - F.col("_first")
+    group = F.struct(F.lit(0).alias("_all"), *by).alias("_group")
+    rows = materialize(values.select(group, F.col(value).cast("double").alias("_value")).filter("_value is not null"))
+    large = rows.count() >= narrow_from
+    if large:
+        rows, sizes = _narrowed(rows, probs)
+    else:
+        rows = rows.withColumn("_slice", F.lit(0))
+        sizes = rows.groupBy("_group", "_slice").agg(F.count("*").alias("_size"))
+    whole = Window.partitionBy("_group")
+    before = F.sum("_size").over(whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+    slices = sizes.withColumns({"_n": F.sum("_size").over(whole), "_before": F.coalesce(before, F.lit(0))})
+    place = [F.lit(p) * (F.col("_n") - 1) for p in probs]
+    wanted = F.array(*[side(at).cast("long") for at in place for side in (F.floor, F.ceil)])
+    slices = slices.filter(F.exists(wanted, lambda rank: (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_size"))))
+
+    on = ["_group", "_slice"]
+    if large:
+        rows = rows.join(slices.select(*on), on)
+    ranked = add_global_rank(rows.withColumn("_tie", F.monotonically_increasing_id()), *on, "_value", "_tie")
+    first = ranked.groupBy(*on).agg(F.min("rank").alias("_first"))
+    own = F.col("rank") - F.col("_first") + F.col("_before")
     sides = [
         F.max(F.when(own == side(at), F.col("_value"))).alias(f"_{name}{i}")
         for i, at in enumerate(place)
         for name, side in (("low", F.floor), ("high", F.ceil))
     ]
-    found = placed.groupBy(*[F.col(f"r.{name}").alias(name) for name in by], "_n").agg(*sides)
-    return found.select(*by, F.array(*[_between(F.col(f"_low{i}"), F.col(f"_high{i}"), at) for i, at in enumerate(place)]).alias("quantiles"))
+    found = ranked.join(slices.join(first, on), on).groupBy("_group", "_n").agg(*sides)
+    quantiles = F.array(*[_between(F.col(f"_low{i}"), F.col(f"_high{i}"), at) for i, at in enumerate(place)])
+    return found.select(*[F.col("_group")[name].alias(name) for name in by], quantiles.alias("quantiles"))
 
 
 def sketched_quantiles(values: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), size: int = 1600) -> DataFrame:

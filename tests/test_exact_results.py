@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.models.backtest import spread_rows
+from panelspark.operators.facts import dedup_latest_filed, resolved_observations
 from panelspark.operators.ranks import add_global_rank, exact_quantiles, sketched_quantiles
 from panelspark.sources.csv import read_csv_table, write_csv_table
 from panelspark.sources.profiles import read_company_profiles
@@ -43,6 +44,34 @@ def test_quantiles_match_the_one_task_version(spark, quantiles):
         assert own == pytest.approx(expected[group])
 
 
+def test_quantiles_of_large_uneven_groups(spark):
+    """One group holds most rows, half of them equal, and its values span many magnitudes."""
+    value = F.when(F.col("id") % 2 > 0, 3.5).otherwise(F.exp(F.pmod(F.xxhash64("id"), F.lit(100_003)) / 3000 - 10))
+    rows = spark.range(60_000).select((F.col("id") % 50 == 0).alias("g"), value.alias("v"))
+    probs = [0.0, 0.01, 0.25, 0.7501, 0.99, 1.0]
+    expected = {r.g: r.q for r in rows.groupBy("g").agg(F.percentile("v", F.lit(probs)).alias("q")).collect()}
+    assert {r.g: r.quantiles for r in exact_quantiles(rows, "v", probs, ["g"], narrow_from=0).collect()} == {g: pytest.approx(q) for g, q in expected.items()}
+    whole = exact_quantiles(rows, "v", probs, narrow_from=0).first().quantiles
+    assert whole == pytest.approx(rows.agg(F.percentile("v", F.lit(probs))).first()[0])
+    assert not exact_quantiles(rows.limit(0), "v", probs, narrow_from=0).count()
+
+
+def test_quantiles_do_not_depend_on_the_sketch(spark, monkeypatch):
+    """Ranges that miss every quantile still lead to the exact values."""
+    misplaced = lambda values, value, probs, by: values.groupBy(*by).agg(F.array(*[F.lit(-5.0 - p) for p in probs]).alias("quantiles"))
+    monkeypatch.setattr("panelspark.operators.ranks.sketched_quantiles", misplaced)
+    found = exact_quantiles(spark.range(1001).withColumn("v", F.col("id") * 2), "v", [0.25, 0.5], narrow_from=0).first()
+    assert found.quantiles == [500.0, 1000.0]
+
+
+def test_series_are_read_once_and_shuffled_once(spark, odd):
+    series, tags = (spark.read.parquet(os.path.join(odd, f"{name}.parquet")) for name in ("fact_series", "tag_dictionary"))
+    latest = dedup_latest_filed(resolved_observations(series, tags))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("fact_series.parquet") == 1
+    assert plan.count("Exchange hashpartitioning(cik") == 1
+
+
 def test_global_rank_counts_every_row_once(spark):
     ranked = add_global_rank(spark.range(1000).select((F.col("id") % 3).alias("a"), "id"), "a", "id").collect()
     ordered = sorted(ranked, key=lambda row: (row.a, row.id))
