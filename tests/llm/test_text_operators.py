@@ -143,6 +143,15 @@ def test_common_shingles_alone_make_no_candidates(spark):
     assert _candidates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).count() < 20
 
 
+def test_long_regular_words_are_told_apart(spark):
+    # Made-up words of 1024 letters, each the other with "a" and "b" swapped.
+    word = "".join("ab"[place.bit_count() % 2] for place in range(1024))
+    swapped = word.translate(str.maketrans("ab", "ba"))
+    rows = [(1, word), (2, swapped), (3, f"{word} x y {swapped} x y")]
+    found = join_similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert {tuple(row) for row in found} == {(1, 1, 1), (2, 1, 2), (3, 4, 3)}
+
+
 def test_benchmark_passages_are_found_and_cut(spark, documents):
     passage = " ".join(words(1, 120).split()[20:45])
     items = [("a", passage), ("b", "One"), ("c", None), ("d", words(99, 30)), ("a", passage)]
