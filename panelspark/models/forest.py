@@ -102,14 +102,17 @@ def fit_forest(train: DataFrame, n_trees: int, max_depth: int, min_leaf: int, fe
 
 
 def _read_forest(saved: DataFrame) -> Forest:
-    """The nodes of a saved MLlib forest, with links between places in the arrays."""
+    """The nodes of a saved MLlib forest, with links between places in the arrays.
+
+    A tree that drew no rows is a single leaf without a probability (NaN) and has no vote.
+    """
     node, stats = "nodeData", F.col("nodeData.impurityStats")
     weight = F.aggregate(stats, F.lit(0.0), lambda total, own: total + own)
     nodes = saved.select(
         F.col("treeID").alias("tree"), f"{node}.id", f"{node}.leftChild", f"{node}.rightChild",
         F.col(f"{node}.split.featureIndex").alias("feature"),
         F.get(f"{node}.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"),
-        F.col(f"{node}.rawCount").alias("rows"), (stats[1] / weight).alias("positive"), (F.col(f"{node}.gain") * weight).alias("gain"),
+        F.col(f"{node}.rawCount").alias("rows"), F.try_divide(stats[1], weight).alias("positive"), (F.col(f"{node}.gain") * weight).alias("gain"),
     ).toPandas().sort_values(["tree", "id"])
     roots = np.flatnonzero(nodes["id"] == 0)
     first = np.repeat(roots, np.diff([*roots, len(nodes)]))
@@ -132,7 +135,7 @@ def forest_probabilities(forest: Forest, points: np.ndarray, grid: pd.DataFrame)
             found[stop] = positive[stop]
         goes_left = points[every, np.maximum(forest.feature[at], 0)] <= forest.threshold[at]
         at = np.where(leaf, at, np.where(goes_left, forest.left[at], forest.right[at]))
-    columns = [stops[depth, split][:, :trees].mean(1) for depth, split, trees in zip(grid["max_depth"], grid["min_split"], grid["n_trees"])]
+    columns = [np.nanmean(stops[depth, split][:, :trees], axis=1) for depth, split, trees in zip(grid["max_depth"], grid["min_split"], grid["n_trees"])]
     return np.stack(columns, axis=1)
 
 

@@ -164,6 +164,18 @@ def test_forest_scores_are_those_of_its_validation_rows(forest_result):
     np.testing.assert_allclose(per_fold, result.best.sort_values("key").mean_valid_score)
 
 
+def test_trees_without_rows_have_no_vote(spark):
+    # Of 200 draws of three rows, some are empty.
+    rows = [(2019, 0.1, 0.2, 0.3, 0), (2020, 0.4, 0.1, 0.2, 1), (2021, 0.9, 0.8, 0.1, 1)]
+    train = spark.createDataFrame(rows, ["year", *fr.BACKTEST_FEATURES, fr.LABEL])
+    forest = fr.fit_forest(train, n_trees=200, max_depth=2, min_leaf=1)
+    empty = np.isnan(forest.positive[forest.roots])
+    assert empty.any() and not empty.all()
+    grid = pd.DataFrame({"max_depth": [2], "min_split": [2], "n_trees": [200]})
+    found = fr.forest_probabilities(forest, np.array([row[1:4] for row in rows]), grid)
+    assert ((found >= 0) & (found <= 1)).all()
+
+
 def test_forest_tuning_summary_ends_with_the_means(forest_result):
     _, result = forest_result
     summary = forest_tuning_summary(result.best)
