@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from panelspark.llm.decontamination import find_benchmark_passages
 from panelspark.llm.line_dedup import align, remove_repeated_lines, repeated_blocks
 from panelspark.llm.main_text import _nearest, extract_main_text, main_text
-from panelspark.llm.ngram_join import _candidates, join_similar_documents
+from panelspark.llm.ngram_join import _part_candidates, join_similar_documents
 from panelspark.llm.quality_rules import RULES, Text, abuse_rule, apply_quality_rules, order_rules
 from panelspark.llm.resampling import resample_documents
 from panelspark.llm.token_counts import count_tokens
@@ -140,7 +140,7 @@ def test_similar_groups_match_all_pairs(spark, texts, width, percent):
 def test_common_shingles_alone_make_no_candidates(spark):
     # Texts made up of 15 words: every run of three is in about 60 of them, but no two texts are alike.
     rows = [(seed, " ".join(random.Random(seed).choices("abcdefghijklmno", k=200))) for seed in range(1000)]
-    assert _candidates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).count() < 20
+    assert _part_candidates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).count() < 20
 
 
 def test_long_regular_words_are_told_apart(spark):
