@@ -293,3 +293,13 @@ def test_a_damaged_block_is_noticed():
     codes[1] = bytes([codes[1][0] ^ 1]) + codes[1][1:]
     with pytest.raises(ValueError, match="damaged"):
         decode(codes, checksums, 5000)
+
+
+def test_codes_take_what_the_frequencies_of_ids_allow():
+    from panelspark.llm.range_coder import decode, encode
+
+    ids = np.random.default_rng(0).geometric(0.01, 100_000) * 40 % 60_000
+    codes, checksums = encode(ids)
+    assert decode(codes, checksums, len(ids)).tolist() == ids.tolist()
+    shares = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert sum(map(len, codes)) * 8 < 1.03 * len(ids) * -(shares * np.log2(shares)).sum()
