@@ -176,6 +176,20 @@ def test_trees_without_rows_have_no_vote(spark):
     assert ((found >= 0) & (found <= 1)).all()
 
 
+def test_forests_grow_from_a_bounded_number_of_cells(spark):
+    pdf = synthetic_panel(firms=200)
+    rows = fr.in_cells(fr.with_balanced_weights(spark.createDataFrame(pdf)), FEATURES[1:2])
+    cells = fr.count_cells(rows, fr.LABEL).toPandas()
+    assert len(cells) == fr.BINS
+    assert cells[["n0", "n1"]].to_numpy().sum() == len(pdf)
+    forest = fr.grow_forest(cells, n_trees=30, max_depth=4, min_leaf=5)
+    shuffled = fr.grow_forest(cells.sample(frac=1, random_state=1), n_trees=30, max_depth=4, min_leaf=5)
+    np.testing.assert_array_equal(forest.threshold, shuffled.threshold)
+    grid = pd.DataFrame({"max_depth": [4], "min_split": [2], "n_trees": [30]})
+    low, high = fr.forest_probabilities(forest, np.array([[-2.0], [2.0]]), grid)[:, 0]
+    assert low < 0.3 and high > 0.7
+
+
 def test_forest_tuning_summary_ends_with_the_means(forest_result):
     _, result = forest_result
     summary = forest_tuning_summary(result.best)
